@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import classify, extended, filters, kpis, panels, warehouse
+from .operators import classify, extended, filters, keys, kpis, panels, raw, star, warehouse
 from .operators.flatten import star_flatten_inner
+from .plans import dimensions, etl, load
+from .plans.store import Warehouse
+from .session import new_run_dir
+from .sources import workbooks
 from .sources.tables import Tables
 
 
@@ -312,3 +316,167 @@ FROM (SELECT row_order, library, operation, response_ms, security_level, environ
       ORDER BY response_ms NULLS LAST, row_order
       LIMIT {filters.PAGE_SIZE} OFFSET {(EXAMPLE_PAGE - 1) * filters.PAGE_SIZE})
 """)
+
+
+# ---- raw workbooks and the full load ------------------------------------------------------
+
+def _raw(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return workbooks.scan_raw_workbooks(t.table("bench_raw"), t.table("bench_files"))
+
+
+def _dims(t: Tables) -> dict[str, DataFrame]:
+    return {"dim_algorithm": t.dim_algorithm, "dim_operation": t.dim_operation, "dim_hardware": t.dim_hardware}
+
+
+def scan_raw_workbooks_job(spark: SparkSession, root: str) -> DataFrame:
+    return _raw(spark, root).select(*workbooks.RAW_TEXT_COLUMNS)
+
+
+def canonicalize_raw_job(spark: SparkSession, root: str) -> DataFrame:
+    return raw.canonicalize_raw(_raw(spark, root))
+
+
+def infer_missing_columns_job(spark: SparkSession, root: str) -> DataFrame:
+    return raw.infer_missing_columns(raw.canonicalize_raw(_raw(spark, root))).select(
+        "source_file", "row_index", "crypto_type", "environment_type")
+
+
+def normalize_flat_job(spark: SparkSession, root: str) -> DataFrame:
+    df = raw.normalize_flat(raw.infer_missing_columns(raw.canonicalize_raw(_raw(spark, root))))
+    return df.select("source_file", "row_index", "crypto_type", *raw.NUMERIC_FLAT)
+
+
+def drop_incomplete_job(spark: SparkSession, root: str) -> DataFrame:
+    return raw.drop_incomplete(raw.canonicalize_raw(_raw(spark, root))).select(
+        "source_file", "row_index", "library", "operation")
+
+
+def fact_measures_job(spark: SparkSession, root: str) -> DataFrame:
+    return raw.fact_measures(_raw(spark, root))
+
+
+def normalize_category_job(spark: SparkSession, root: str) -> DataFrame:
+    return classify.raw_category(_raw(spark, root))
+
+
+def extract_family_job(spark: SparkSession, root: str) -> DataFrame:
+    return classify.raw_family(_raw(spark, root))
+
+
+def resolve_surrogate_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return keys.resolve_surrogate_keys(_raw(spark, root), t.dim_algorithm, t.dim_operation, t.dim_hardware)
+
+
+def unresolved_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return keys.unresolved_rows(_raw(spark, root), t.dim_algorithm, t.dim_operation, t.dim_hardware)
+
+
+def top_unresolved_hardware_job(spark: SparkSession, root: str) -> DataFrame:
+    return keys.top_unresolved_hardware(unresolved_rows_job(spark, root))
+
+
+def _classified(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return etl.classify_raw(t.table("bench_raw"), t.table("bench_files"), _dims(t))
+
+
+def assign_fact_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    acc = _classified(spark, root).where(F.col("reason").isNull())
+    return keys.assign_fact_keys(acc).select("source_file", "row_index", "sk_benchmark")
+
+
+def raw_rejects_job(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, new_run_dir(spark, "quarantine"))
+    wh.write("raw_rejects", etl.raw_rejects(_classified(spark, root)))
+    return wh.read("raw_rejects")
+
+
+def run_etl_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
+    result = etl.run_etl(spark, wh, t.table("bench_raw"), t.table("bench_files"), _dims(t))
+    if result.status != "ok":
+        raise RuntimeError(result.message)
+    return wh.read("fact_benchmark")
+
+
+def seed_dimensions_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
+    return etl.seed_dimensions(spark, wh, _dims(t))
+
+
+def bootstrap_if_empty_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
+    return etl.bootstrap_if_empty(spark, wh, t.path("fact_benchmark"), t.table("bench_raw"),
+                                  t.table("bench_files"), _dims(t))
+
+
+def validate_facts_job(spark: SparkSession, root: str) -> DataFrame:
+    fact = Tables(spark, root).fact
+    wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
+    etl.quarantine_facts(wh, fact)
+    return etl.validate_facts(fact).select("sk_benchmark", "latencia_ms", "reject_reason")
+
+
+def upsert_dimensions_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    out = dimensions.upsert_dimensions(t.table("bench_raw"), t.table("dim_algorithm"), t.table("dim_operation"),
+                                       t.table("dim_hardware"))
+    wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
+    for name in ("dim_algorithm", "dim_operation", "dim_hardware"):
+        wh.write(name, out[name])
+    return out["report"]
+
+
+def coverage_check_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    new = etl.accepted_facts(_classified(spark, root))
+    return etl.coverage_check(t.table("dim_algorithm"), t.table("dim_hardware"), t.fact, new)
+
+
+def etl_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    return etl.etl_audit(Tables(spark, root).table("etl_log"))
+
+
+def load_flat_job(spark: SparkSession, root: str) -> DataFrame:
+    return load.load_flat(spark, root).df
+
+
+# ---- star workbooks ----------------------------------------------------------------------
+
+def latest_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
+    return workbooks.latest_snapshot(Tables(spark, root).table("bench_files"))
+
+
+def snapshot_info_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    dims = {n: t.table(n) for n in ("dim_algorithm", "dim_operation", "dim_hardware")}
+    return workbooks.snapshot_info(t.table("bench_files"), t.table("sheet_facts"), dims)
+
+
+def scan_star_workbook_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return workbooks.scan_star_workbook(t.table("sheet_facts"), t.table("bench_files"))
+
+
+def _star_left(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return star.star_flatten_left(t.table("sheet_facts"), t.table("bench_files"), t.table("dim_algorithm"),
+                                  t.table("dim_operation"), t.table("dim_hardware"))
+
+
+def star_flatten_left_job(spark: SparkSession, root: str) -> DataFrame:
+    return _star_left(spark, root)
+
+
+def workbook_rename_fill_job(spark: SparkSession, root: str) -> DataFrame:
+    return star.workbook_rename_fill(_star_left(spark, root))
+
+
+def resource_usage_job(spark: SparkSession, root: str) -> DataFrame:
+    return star.resource_usage(_star_left(spark, root))

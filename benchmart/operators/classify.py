@@ -77,3 +77,24 @@ SELECT sk_benchmark,
        coalesce({_br_sql('iterations', 0)}, '--') AS n_label
 FROM fact_benchmark
 """
+
+
+def _scan_sql(body: str) -> str:
+    from ..sources.workbooks import with_scan
+    return with_scan(body)
+
+
+NORMALIZE_CATEGORY_SQL = _scan_sql(f"SELECT source_file, row_index, {S.normalize_category_sql('tipo_cripto')} AS category FROM scan")
+
+
+def _family_sql() -> str:
+    n = "coalesce(algoritmo, 'None')"
+    cat = S.normalize_category_sql("tipo_cripto")
+    plain = " ".join(f"WHEN contains({n}, {S.quote(m)}) THEN {S.quote(m)}" for m in C.FAMILY_MARKERS)
+    ecdsa = " OR ".join(f"contains({n}, {S.quote(m)})" for m in C.ECDSA_MARKERS)
+    return (f"CASE WHEN {cat} = 'hybrid' THEN (CASE WHEN contains({n}, 'ML-KEM') THEN 'Hybrid-KEM' "
+            f"WHEN contains({n}, 'ML-DSA') THEN 'Hybrid-Sign' ELSE 'Hybrid' END) "
+            f"ELSE (CASE {plain} WHEN {ecdsa} THEN 'ECDSA' ELSE 'Other' END) END")
+
+
+EXTRACT_FAMILY_SQL = _scan_sql(f"SELECT source_file, row_index, {_family_sql()} AS family FROM scan")
