@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import classify, extended, filters, keys, kpis, panels, raw, star, warehouse
+from .operators import classify, costs, extended, filters, keys, kpis, panels, raw, star, warehouse
 from .operators.flatten import star_flatten_inner
-from .plans import dimensions, etl, load
+from .plans import dimensions, etl, load, report
 from .plans.store import Warehouse
 from .session import new_run_dir
 from .sources import workbooks
@@ -480,3 +480,79 @@ def workbook_rename_fill_job(spark: SparkSession, root: str) -> DataFrame:
 
 def resource_usage_job(spark: SparkSession, root: str) -> DataFrame:
     return star.resource_usage(_star_left(spark, root))
+
+
+# ---- cloud cost model ----------------------------------------------------------------------
+
+EXAMPLE_MONTHLY_OPS = costs.DEFAULT_MONTHLY_OPS
+
+
+def _hardware_environments(t: Tables) -> DataFrame:
+    """Distinct providers of the machine dimension, in order of first key."""
+    return t.table("dim_hardware").groupBy(F.col("provider").alias("environment")).agg(
+        F.min("sk_hardware").alias("order")).where(F.col("environment").isNotNull())
+
+
+def provider_prices_job(spark: SparkSession, root: str) -> DataFrame:
+    return costs.provider_prices(Tables(spark, root).table("price_files"))
+
+
+def unit_prices_job(spark: SparkSession, root: str) -> DataFrame:
+    return costs.unit_prices(provider_prices_job(spark, root))
+
+
+def select_providers_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return costs.select_providers(costs.provider_prices(t.table("price_files")), _hardware_environments(t))
+
+
+def _demand(spark: SparkSession, root: str, prices: DataFrame) -> DataFrame:
+    settings = costs.cost_settings(prices)
+    return costs.vcpu_demand(warehouse_flat(spark, root), EXAMPLE_MONTHLY_OPS, settings["vcpu_per_op"])
+
+
+def _cost_inputs(spark: SparkSession, root: str):
+    t = Tables(spark, root)
+    prices = costs.provider_prices(t.table("price_files"))
+    selected = costs.select_providers(prices, _hardware_environments(t))
+    return _demand(spark, root, prices), costs.selected_provider_settings(prices, selected)
+
+
+def vcpu_demand_job(spark: SparkSession, root: str) -> DataFrame:
+    return _demand(spark, root, provider_prices_job(spark, root))
+
+
+def vps_cost_job(spark: SparkSession, root: str) -> DataFrame:
+    demand, providers = _cost_inputs(spark, root)
+    return costs.vps_cost(demand, providers, "free").select(
+        "provider", "category", "mean_hours", "p95_hours", "cost_mean_usd", "cost_p95_usd", "is_missing_price")
+
+
+def cpu_cost_job(spark: SparkSession, root: str) -> DataFrame:
+    demand, providers = _cost_inputs(spark, root)
+    return costs.cpu_cost(demand, providers).select(
+        "provider", "category", "unit_price", "cost_mean_usd", "cost_p95_usd", "is_missing_price")
+
+
+def cloud_cost_job(spark: SparkSession, root: str) -> DataFrame:
+    demand, providers = _cost_inputs(spark, root)
+    return costs.cloud_cost(demand, providers).select(
+        "provider", "category", "pricing_model", "cost_mean_usd", "cost_p95_usd", "is_missing_price")
+
+
+# ---- reports ----------------------------------------------------------------------------
+
+def report_panels_job(spark: SparkSession, root: str) -> DataFrame:
+    return report.report_panels(warehouse_flat(spark, root), EXAMPLE_SELECTION, persist=False).visibility
+
+
+def batch_dashboard_requests_job(spark: SparkSession, root: str) -> DataFrame:
+    return report.batch_dashboard_requests(warehouse_flat(spark, root), Tables(spark, root).table("dashboard_requests"))
+
+
+def startup_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return report.startup_report_frame(spark, root)
+
+
+REPORT_PANELS_SQL = report.report_panels_sql(EXAMPLE_SELECTION)
+BATCH_DASHBOARD_REQUESTS_SQL = report.batch_dashboard_requests_sql()

@@ -265,6 +265,11 @@ def in_list_sql(values: Iterable[str]) -> str:
 
 
 def apply_filters_sql(selection: Selection) -> str:
+    return with_flat(apply_filters_body_sql(selection))
+
+
+def apply_filters_body_sql(selection: Selection, extra_columns: str = "") -> str:
+    """SELECT of the filtered flat rows (over CTE ``flat``)."""
     conds = []
     for c, vals in selection.columns():
         if vals:
@@ -278,4 +283,4 @@ def apply_filters_sql(selection: Selection) -> str:
     where = " AND ".join(conds) if conds else "true"
     cols = ", ".join(c if c != "crypto_type" else f"{normalize_category_sql('crypto_type')} AS crypto_type"
                      for c in APPLY_FILTERS_COLUMNS)
-    return with_flat(f"SELECT {cols} FROM flat WHERE {where}")
+    return f"SELECT {extra_columns}{cols} FROM flat WHERE {where}"
