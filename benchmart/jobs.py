@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from .operators import classify, costs, extended, filters, keys, kpis, panels, raw, star, warehouse
 from .operators.flatten import star_flatten_inner
-from .plans import dimensions, etl, load, report
+from .plans import dimensions, etl, export, load, report
 from .plans.store import Warehouse
 from .session import new_run_dir
 from .sources import workbooks
@@ -556,3 +556,17 @@ def startup_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 REPORT_PANELS_SQL = report.report_panels_sql(EXAMPLE_SELECTION)
 BATCH_DASHBOARD_REQUESTS_SQL = report.batch_dashboard_requests_sql()
+
+
+# ---- exports ------------------------------------------------------------------------------
+
+def export_star_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    tables = {n: t.table(n) for n in export.EXPORT_ORDER}
+    return export.export_star(spark, tables, new_run_dir(spark, "snapshots"))
+
+
+def export_detail_csv_job(spark: SparkSession, root: str) -> DataFrame:
+    detail = filters.detail_table(warehouse_flat(spark, root), "signature").drop("row_order")
+    path = export.export_csv(detail, new_run_dir(spark, "export") + "/detail_signature.csv")
+    return export.read_csv_text(spark, path, detail.columns)
