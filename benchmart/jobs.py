@@ -320,9 +320,14 @@ FROM (SELECT row_order, library, operation, response_ms, security_level, environ
 
 # ---- raw workbooks and the full load ------------------------------------------------------
 
-def _raw(spark: SparkSession, root: str) -> DataFrame:
+def _raw(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return workbooks.scan_raw_workbooks(t.table("bench_raw"), t.table("bench_files"))
+    return workbooks.scan_raw_workbooks(t.table("bench_raw"), t.table("bench_files"), columns=columns)
+
+
+def _raw_canonical(spark: SparkSession, root: str) -> DataFrame:
+    rows = Tables(spark, root).table("bench_raw")
+    return raw.canonicalize_raw(_raw(spark, root, raw.alias_sources(rows.columns)))
 
 
 def _dims(t: Tables) -> dict[str, DataFrame]:
@@ -334,44 +339,48 @@ def scan_raw_workbooks_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def canonicalize_raw_job(spark: SparkSession, root: str) -> DataFrame:
-    return raw.canonicalize_raw(_raw(spark, root))
+    return _raw_canonical(spark, root)
 
 
 def infer_missing_columns_job(spark: SparkSession, root: str) -> DataFrame:
-    return raw.infer_missing_columns(raw.canonicalize_raw(_raw(spark, root))).select(
+    return raw.infer_missing_columns(_raw_canonical(spark, root)).select(
         "source_file", "row_index", "crypto_type", "environment_type")
 
 
 def normalize_flat_job(spark: SparkSession, root: str) -> DataFrame:
-    df = raw.normalize_flat(raw.infer_missing_columns(raw.canonicalize_raw(_raw(spark, root))))
+    df = raw.normalize_flat(raw.infer_missing_columns(_raw_canonical(spark, root)))
     return df.select("source_file", "row_index", "crypto_type", *raw.NUMERIC_FLAT)
 
 
 def drop_incomplete_job(spark: SparkSession, root: str) -> DataFrame:
-    return raw.drop_incomplete(raw.canonicalize_raw(_raw(spark, root))).select(
+    return raw.drop_incomplete(_raw_canonical(spark, root)).select(
         "source_file", "row_index", "library", "operation")
 
 
 def fact_measures_job(spark: SparkSession, root: str) -> DataFrame:
-    return raw.fact_measures(_raw(spark, root))
+    return raw.fact_measures(_raw(spark, root, [header for header, _, _ in raw.FACT_MEASURES]))
 
 
 def normalize_category_job(spark: SparkSession, root: str) -> DataFrame:
-    return classify.raw_category(_raw(spark, root))
+    return classify.raw_category(_raw(spark, root, ["tipo_cripto"]))
 
 
 def extract_family_job(spark: SparkSession, root: str) -> DataFrame:
-    return classify.raw_family(_raw(spark, root))
+    return classify.raw_family(_raw(spark, root, ["algoritmo", "tipo_cripto"]))
+
+
+KEY_HEADERS = ["algoritmo", "operacao", "Provedor", "processador"]
 
 
 def resolve_surrogate_keys_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return keys.resolve_surrogate_keys(_raw(spark, root), t.dim_algorithm, t.dim_operation, t.dim_hardware)
+    return keys.resolve_surrogate_keys(_raw(spark, root, KEY_HEADERS), t.dim_algorithm, t.dim_operation,
+                                       t.dim_hardware)
 
 
 def unresolved_rows_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return keys.unresolved_rows(_raw(spark, root), t.dim_algorithm, t.dim_operation, t.dim_hardware)
+    return keys.unresolved_rows(_raw(spark, root, KEY_HEADERS), t.dim_algorithm, t.dim_operation, t.dim_hardware)
 
 
 def top_unresolved_hardware_job(spark: SparkSession, root: str) -> DataFrame:

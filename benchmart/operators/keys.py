@@ -9,7 +9,7 @@ from ..functions.sql import lower_strip_sql, strip_sql
 from ..functions.text import lower_strip, strip
 from ..session import broadcast_if_small
 from ..sources.workbooks import with_scan
-from .ordering import dense_row_number
+from .ordering import number_in_file_order
 
 LINEAGE = ["source_file", "row_index"]
 
@@ -82,7 +82,7 @@ def top_unresolved_hardware(unresolved: DataFrame, n: int = 10) -> DataFrame:
 
 def assign_fact_keys(accepted: DataFrame) -> DataFrame:
     """sk_benchmark = 1 + the number of accepted rows before each in (file, row) order."""
-    return dense_row_number(accepted, LINEAGE, "sk_benchmark")
+    return number_in_file_order(accepted, "source_file", "row_index", "sk_benchmark")
 
 
 # ---- reference SQL -------------------------------------------------------------------

@@ -15,7 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint
+from ..session import broadcast_if_small, checkpoint
+
+# Rows of one worksheet at most (the spreadsheet format's limit): row indexes of a file
+# fall into one bucket of this size, so a (file, bucket) group is bounded.
+SHEET_MAX_ROWS = 1_048_576
 
 
 def dense_row_number(df: DataFrame, order: Sequence[str], name: str = "row_number",
@@ -33,6 +37,28 @@ def dense_row_number(df: DataFrame, order: Sequence[str], name: str = "row_numbe
         .drop("_pid", "_mid", "_first", "_before")
 
 
+def number_in_file_order(df: DataFrame, file_col: str = "source_file", index_col: str = "row_index",
+                         name: str = "row_number", start: int = 1, bucket_rows: int = SHEET_MAX_ROWS) -> DataFrame:
+    """Dense numbers in (file, row index) order, deterministic and skew-safe.
+
+    Rows are grouped by file and a bucket of ``bucket_rows`` consecutive row indexes, so
+    even a file holding a third of all rows is split into bounded groups. Each group's
+    offset is the running sum of the group counts (one row per group, ordered by file
+    then bucket); inside a group ``row_number`` over the row index finishes the count.
+    Unlike sampled range partitioning, nothing depends on a sample, so no checkpoint is
+    needed between the counting and the numbering.
+    """
+    b = F.floor(F.col(index_col) / bucket_rows).cast("bigint")
+    tagged = df.withColumn("_bucket", b)
+    counts = tagged.groupBy(file_col, "_bucket").agg(F.count("*").alias("_cnt"))
+    prior = Window.orderBy(file_col, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(file_col, "_bucket", F.coalesce(F.sum("_cnt").over(prior), F.lit(0)).alias("_off"))
+    within = Window.partitionBy(file_col, "_bucket").orderBy(index_col)
+    j = tagged.join(broadcast_if_small(offsets), [file_col, "_bucket"])
+    return j.withColumn(name, (F.col("_off") + F.row_number().over(within) + (start - 1)).cast("bigint")).drop(
+        "_bucket", "_off")
+
+
 def count_before(values: DataFrame, queries: DataFrame, groups: Sequence[str], tiebreak: str) -> tuple[DataFrame, DataFrame]:
     """Exact rank lookups of query points among grouped values, without per-group tasks.
 

@@ -24,7 +24,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import broadcast_if_small, checkpoint
+from ..session import broadcast_if_small, cached_scalar, checkpoint, plan_key
 
 # Largest number of values of one group that is aggregated in a single buffer.
 EXACT_GROUP_LIMIT = 2_000_000
@@ -53,7 +53,8 @@ def grouped_quantiles(df: DataFrame, keys: Sequence[str], quantiles: Mapping[str
     for name, (c, p) in quantiles.items():
         by_col.setdefault(c, []).append((name, float(p)))
     sizes = df.groupBy(*keys).agg(*[F.count(c).alias(f"_n{i}") for i, c in enumerate(by_col)])
-    largest = sizes.agg(F.greatest(*[F.max(f"_n{i}") for i in range(len(by_col))], F.lit(0))).first()[0]
+    largest = cached_scalar(plan_key(sizes, "largest-group"), lambda: sizes.agg(
+        F.greatest(*[F.max(f"_n{i}") for i in range(len(by_col))], F.lit(0))).first()[0])
     if (largest or 0) <= exact_limit:
         return _single_buffer(df, keys, by_col, quantiles, aggs, lower)
     return _rank_selection(df, keys, by_col, quantiles, aggs, lower, exact_limit)

@@ -57,6 +57,20 @@ def normalize_header(name: str) -> str:
     return re.sub(r"[^a-z0-9]+", "_", name.lower()).strip("_")
 
 
+def alias_sources(columns: list[str]) -> list[str]:
+    """The raw headers that :func:`canonicalize_raw` reads from a sheet with these headers."""
+    by_norm: dict[str, str] = {}
+    for c in columns:
+        if c not in LINEAGE:
+            by_norm[normalize_header(c)] = c
+    used = []
+    for _, aliases, _ in FLAT_ALIASES:
+        src = next((by_norm[a] for a in aliases if a in by_norm), None)
+        if src is not None and src not in used:
+            used.append(src)
+    return used
+
+
 def canonicalize_raw(rows: DataFrame) -> DataFrame:
     """Map raw headers to flat names through the alias lists; cell text is unchanged.
 

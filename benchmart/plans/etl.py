@@ -22,12 +22,15 @@ from ..operators.keys import LINEAGE, assign_fact_keys, dimension_lookups
 from ..operators.keys import with_lookups
 from ..operators.raw import fact_measures_select_sql, measure_columns
 from ..schemas import DIM_ALGORITHM, DIM_HARDWARE, DIM_OPERATION, FACT_BENCHMARK, STAR_TABLES
-from ..session import broadcast_if_small
+from ..session import broadcast_if_small, checkpoint
 from ..sources.workbooks import raw_workbook_files, scan_raw_workbooks, skipped_raw_files
 from .seeds import SEED_ALGORITHMS, SEED_HARDWARE, SEED_OPERATIONS
 from .store import Warehouse
 
 DIMENSION_KEYS = {"dim_algorithm": "sk_algorithm", "dim_operation": "sk_operation", "dim_hardware": "sk_hardware"}
+# Raw headers the load reads.
+CLASSIFY_HEADERS = ["algoritmo", "operacao", "Provedor", "processador", "payload_kb", "latencia_ms",
+                    "tamanho_chave_bytes", "iteracoes", "vs_classico_pct", "overhead_hibrido_pct"]
 REJECT_REASONS = ["unresolved_algorithm", "unresolved_operation", "unresolved_hardware", "null_latency",
                   "out_of_range"]
 
@@ -68,24 +71,24 @@ def seed_dimensions(spark: SparkSession, wh: Warehouse, current: dict[str, DataF
     and the number of seed rows added.
     """
     current = current or {}
-    report = []
+    added = None
     for name, seed in seed_frames(spark).items():
         key = DIMENSION_KEYS[name]
         schema = STAR_TABLES[name]
-        if wh.exists(name):
+        exists = wh.exists(name)
+        if exists:
             have = wh.read(name)
         elif name in current:
             have = _conform(current[name], schema)
         else:
             have = spark.createDataFrame([], schema)
         missing = seed.join(have.select(key), key, "left_anti")
-        n_missing = missing.count()
-        if n_missing or not wh.exists(name):
+        if not exists or missing.limit(1).count() > 0:
             wh.write(name, _conform(have.unionByName(missing), schema))
-        report.append((name, n_missing))
+        n = missing.agg(F.count("*").alias("n_seeded")).select(F.lit(name).alias("table_name"), "n_seeded")
+        added = n if added is None else added.unionByName(n)
     if not wh.exists("fact_benchmark"):
         wh.write("fact_benchmark", spark.createDataFrame([], FACT_BENCHMARK))
-    added = spark.createDataFrame(report, "table_name string, n_seeded bigint")
     counts = None
     for name in STAR_TABLES:
         c = wh.read(name).agg(F.count("*").alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
@@ -96,7 +99,7 @@ def seed_dimensions(spark: SparkSession, wh: Warehouse, current: dict[str, DataF
 
 def classify_raw(raw_rows: DataFrame, files: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Classify raw rows in one plan: lookups are broadcast joins, the measures a projection."""
-    scanned = scan_raw_workbooks(raw_rows, files)
+    scanned = scan_raw_workbooks(raw_rows, files, columns=CLASSIFY_HEADERS)
     a, o, h = dimension_lookups(dims["dim_algorithm"], dims["dim_operation"], dims["dim_hardware"])
     k = scanned.select(*LINEAGE, strip("algoritmo").alias("_alg"), lower_strip("operacao").alias("_op"),
                        strip("Provedor").alias("_prov"), strip("processador").alias("_cpu"),
@@ -164,10 +167,12 @@ def run_etl(spark: SparkSession, wh: Warehouse, raw_rows: DataFrame, files: Data
 
     try:
         t0, s0 = time.time(), _now()
-        seed_dimensions(spark, wh, current_dims).collect()
+        seed_dimensions(spark, wh, current_dims)
         dims = {n: wh.read(n) for n in DIMENSION_KEYS}
         wh.write("skipped_files", skipped_raw_files(files))
-        classified = classify_raw(raw_rows, files, dims)
+        # classified once into the shared checkpoint folder: rejects, numbering and facts
+        # all read it instead of re-scanning and re-deduplicating the raw rows
+        classified = checkpoint(classify_raw(raw_rows, files, dims))
         seen = Observation("seen")
         observed = classified.observe(seen, F.count("*").alias("rows"),
                                       F.count_if(F.col("reason").isNotNull()).alias("rejected"))

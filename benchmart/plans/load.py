@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.flatten import star_flatten_inner
-from ..operators.ordering import dense_row_number
-from ..operators.raw import canonicalize_raw, drop_incomplete, infer_missing_columns, normalize_flat, raw_stages_sql
+from ..operators.ordering import number_in_file_order
+from ..operators.raw import (alias_sources, canonicalize_raw, drop_incomplete, infer_missing_columns, normalize_flat,
+                             raw_stages_sql)
 from ..operators.star import star_flatten_left, workbook_rename_fill
 from ..schemas import FLAT, FLAT_COLUMNS
 from ..sources.tables import Tables
@@ -33,11 +34,11 @@ class FlatLoad:
 
 def raw_flat(rows: DataFrame, files: DataFrame, with_lineage: bool = False) -> DataFrame:
     """Flat rows of the raw workbooks; row_order is the position in (file, row) order."""
-    scanned = scan_raw_workbooks(rows, files)
+    scanned = scan_raw_workbooks(rows, files, columns=alias_sources(rows.columns))
     flat = drop_incomplete(normalize_flat(infer_missing_columns(canonicalize_raw(scanned))))
     if with_lineage:
         return flat
-    numbered = dense_row_number(flat, ["source_file", "row_index"], "row_order")
+    numbered = number_in_file_order(flat, "source_file", "row_index", "row_order")
     return numbered.select(*FLAT_COLUMNS)
 
 

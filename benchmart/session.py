@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,10 @@ from pyspark.sql import functions as F
 # Dimensions above it are joined with a shuffle instead.
 BROADCAST_MAX_ROWS = 1_000_000
 
-_row_counts: dict[str, int] = {}
+# Row counts of checked plans: key -> (count, time). Entries expire after a few minutes so
+# a table rewritten in place is counted again.
+_row_counts: dict[str, tuple[int, float]] = {}
+CACHE_SECONDS = 300.0
 
 
 def build_session(master: str | None = None, app_name: str = "benchmart",
@@ -57,14 +61,26 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def plan_key(df: DataFrame, purpose: str) -> str:
+    """A cache key for a result derived from ``df``'s logical plan."""
+    return f"{purpose}:{df.semanticHash()}"
+
+
+def cached_scalar(key: str, compute):
+    """Memoise a small result of a Spark job for ``CACHE_SECONDS``."""
+    hit = _row_counts.get(key)
+    now = time.monotonic()
+    if hit is not None and now - hit[1] < CACHE_SECONDS:
+        return hit[0]
+    value = compute()
+    _row_counts[key] = (value, now)
+    return value
+
+
 def row_count(df: DataFrame, key: str | None = None, limit: int = BROADCAST_MAX_ROWS) -> int:
-    """Rows of ``df``, counted up to ``limit + 1`` and cached under ``key``."""
-    if key is not None and key in _row_counts:
-        return _row_counts[key]
-    n = df.limit(limit + 1).count()
-    if key is not None:
-        _row_counts[key] = n
-    return n
+    """Rows of ``df``, counted up to ``limit + 1``; memoised per plan (or ``key``)."""
+    key = key or plan_key(df, f"rows<={limit}")
+    return cached_scalar(key, lambda: df.limit(limit + 1).count())
 
 
 def broadcast_if_small(df: DataFrame, key: str | None = None,

@@ -46,16 +46,22 @@ def as_text_rows(rows: DataFrame) -> DataFrame:
     return rows.select(*cols, *extra)
 
 
-def scan_raw_workbooks(rows: DataFrame, files: DataFrame, sheet: str = RAW_SHEET_NAME) -> DataFrame:
+def scan_raw_workbooks(rows: DataFrame, files: DataFrame, sheet: str = RAW_SHEET_NAME,
+                       columns: list[str] | None = None) -> DataFrame:
     """Rows of the measurement sheet of every qualifying raw workbook, as text.
 
-    A row delivered twice (same file and row index) counts once. The file list is
-    broadcast after a size check, so the row scan is filtered without a shuffle; the
-    de-duplication shuffles on the unique (file, row) key, which cannot be skewed.
+    A row delivered twice (same file and row index) counts once. Re-delivered rows are
+    exact copies, so the de-duplication is a ``distinct`` of the projected rows: a hash
+    aggregate with map-side partial de-duplication (no sort), shuffled on whole rows,
+    which spreads even a huge file evenly. The file list is broadcast after a size check,
+    so the scan is filtered without a shuffle. ``columns`` limits the headers kept,
+    before the shuffle, so only the needed text moves.
     """
     ok = broadcast_if_small(raw_workbook_files(files, sheet).select(F.col("path").alias("_path")))
-    kept = rows.join(ok, rows["source_file"] == ok["_path"], "left_semi")
-    return as_text_rows(kept).dropDuplicates(["source_file", "row_index"])
+    kept = as_text_rows(rows.join(ok, rows["source_file"] == ok["_path"], "left_semi"))
+    if columns is not None:
+        kept = kept.select("source_file", "row_index", *[c for c in columns if c not in ("source_file", "row_index")])
+    return kept.distinct()
 
 
 def latest_snapshot(files: DataFrame, kind: str = "star") -> DataFrame:
