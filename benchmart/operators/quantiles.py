@@ -87,6 +87,16 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys) -> Column:
     return cond
 
 
+def _ns_join(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``cols`` treating NULL as equal to NULL (NULL keys form groups)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
+    cond = None
+    for c in cols:
+        e = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+        cond = e if cond is None else cond & e
+    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in cols])
+
+
 def _in_range(v: Column, lo: str, hi: str) -> Column:
     return (F.col(lo).isNull() | (v >= F.col(lo))) & (F.col(hi).isNull() | (v <= F.col(hi)))
 
@@ -105,8 +115,10 @@ def _rank_selection(df, keys, by_col, quantiles, aggs, lower, exact_limit) -> Da
 
 def _select_column(df, keys, value, names, probs, lower, exact_limit) -> DataFrame:
     """Exact quantiles of one column by iterative rank bracketing (see module doc)."""
-    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    sizes = vals.groupBy(*keys).agg(F.count("*").alias("_n"))
+    gk = [f"_g{i}" for i in range(len(keys))]
+    vals = df.select(*[F.col(k).alias(g) for k, g in zip(keys, gk)], F.col(value).cast("double").alias("_v")) \
+        .where(F.col("_v").isNotNull())
+    sizes = vals.groupBy(*gk).agg(F.count("*").alias("_n"))
     targets = []
     for name, p in zip(names, probs):
         if lower:
@@ -120,54 +132,59 @@ def _select_column(df, keys, value, names, probs, lower, exact_limit) -> DataFra
             for which, r in ((0, lo), (1, hi)):
                 targets.append(F.struct(F.lit(name).alias("name"), F.lit(which).alias("which"),
                                         r.alias("rank"), h.alias("pos")))
-    tkeys = keys + ["name", "which"]
-    state = (sizes.select(*keys, F.explode(F.array(*targets)).alias("_t"))
-             .select(*keys, "_t.*")
-             .withColumns({"lo": F.lit(None).cast("double"), "hi": F.lit(None).cast("double"),
-                           "below": F.lit(0).cast("bigint")}))
-    state = state.join(sizes, keys).withColumnRenamed("_n", "inside")
-    state = checkpoint(state)
+    sk = [f"_s{i}" for i in range(len(keys))]
+    tk = sk + ["name", "which"]
+    state = checkpoint(sizes.select(*[F.col(g).alias(s_) for g, s_ in zip(gk, sk)], "_n",
+                                    F.explode(F.array(*targets)).alias("_t"))
+                       .select(*sk, "_t.*", F.lit(None).cast("double").alias("lo"),
+                               F.lit(None).cast("double").alias("hi"), F.lit(0).cast("bigint").alias("below"),
+                               F.col("_n").alias("inside")))
+
+    def on_group(frame: DataFrame) -> DataFrame:
+        cond = None
+        for g, s_ in zip(gk, sk):
+            c = F.col(g).eqNullSafe(F.col(s_))
+            cond = c if cond is None else cond & c
+        return vals.join(broadcast_if_small(frame), cond)
+
     grid = [i / _GRID for i in range(_GRID + 1)]
     margin = 2.0 / _GRID + 2.0 / _ACCURACY
+    v = F.col("_v")
+    done = None
     for _ in range(_MAX_PASSES):
         if (state.agg(F.max("inside")).first()[0] or 0) <= exact_limit:
             break
-        st = broadcast_if_small(state)
-        sketch = (vals.join(st, _null_safe_on(vals, st, keys))
-                  .where(_in_range(F.col("_v"), "lo", "hi"))
-                  .groupBy(*[st[k] for k in keys], st["name"], st["which"])
+        small = state.where(F.col("inside") <= exact_limit)
+        done = small if done is None else done.unionByName(small)
+        state = state.where(F.col("inside") > exact_limit)
+        sketch = (on_group(state).where(_in_range(v, "lo", "hi")).groupBy(*tk)
                   .agg(F.percentile_approx("_v", grid, _ACCURACY).alias("_grid")))
         rel = (F.col("rank") - F.col("below")) / F.col("inside")
         lo_i = F.greatest(F.floor((rel - margin) * _GRID), F.lit(0)).cast("int")
         hi_i = F.least(F.ceil((rel + margin) * _GRID), F.lit(_GRID)).cast("int")
-        cand = checkpoint(state.join(sketch, tkeys).select(
-            *tkeys, "rank", "pos", "below", "inside",
-            F.col("lo").alias("old_lo"), F.col("hi").alias("old_hi"),
+        cand = checkpoint(_ns_join(state, sketch, tk).select(
+            *tk, "rank", "pos", "below", "inside", F.col("lo").alias("old_lo"), F.col("hi").alias("old_hi"),
             F.element_at("_grid", lo_i + 1).alias("lo"), F.element_at("_grid", hi_i + 1).alias("hi")))
-        cb = broadcast_if_small(cand)
-        v = F.col("_v")
-        counts = (vals.join(cb, _null_safe_on(vals, cb, keys))
-                  .where(_in_range(v, "old_lo", "old_hi"))
-                  .groupBy(*[cb[k] for k in keys], cb["name"], cb["which"])
+        counts = (on_group(cand).where(_in_range(v, "old_lo", "old_hi")).groupBy(*tk)
                   .agg(F.count_if(v < F.col("lo")).alias("_below"),
                        F.count_if((v >= F.col("lo")) & (v <= F.col("hi"))).alias("_inside")))
-        nxt = cand.join(counts, tkeys)
+        nxt = _ns_join(cand, counts, tk)
         below_new = F.col("below") + F.col("_below")
         ok = (below_new <= F.col("rank")) & (F.col("rank") < below_new + F.col("_inside"))
         state = checkpoint(nxt.select(
-            *tkeys, "rank", "pos",
+            *tk, "rank", "pos",
             F.when(ok, F.col("lo")).otherwise(F.col("old_lo")).alias("lo"),
             F.when(ok, F.col("hi")).otherwise(F.col("old_hi")).alias("hi"),
             F.when(ok, below_new).otherwise(F.col("below")).alias("below"),
             F.when(ok, F.col("_inside")).otherwise(F.col("inside")).alias("inside")))
-    st = broadcast_if_small(state)
-    picked = (vals.join(st, _null_safe_on(vals, st, keys))
-              .where(_in_range(F.col("_v"), "lo", "hi"))
-              .groupBy(*[st[k] for k in keys], st["name"], st["which"], st["rank"], st["pos"], st["below"])
+    if done is not None:
+        state = state.unionByName(done)
+    picked = (on_group(state).where(_in_range(v, "lo", "hi"))
+              .groupBy(*tk, "rank", "pos", "below")
               .agg(F.sort_array(F.collect_list("_v")).alias("_sorted"))
-              .select(*keys, "name", "which", "pos",
+              .select(*tk, "pos",
                       F.element_at("_sorted", (F.col("rank") - F.col("below") + 1).cast("int")).alias("_x")))
-    per_q = (picked.groupBy(*keys, "name")
+    per_q = (picked.groupBy(*sk, "name")
              .agg(F.max(F.when(F.col("which") == 0, F.col("_x"))).alias("_x0"),
                   F.max(F.when(F.col("which") == 1, F.col("_x"))).alias("_x1"),
                   F.first("pos").alias("pos")))
@@ -178,4 +195,5 @@ def _select_column(df, keys, value, names, probs, lower, exact_limit) -> DataFra
         lo_pos = F.floor("pos")
         qv = F.when((F.col("pos") == lo_pos) | F.col("_x1").isNull(), F.col("_x0")).otherwise(
             (lo_pos + 1 - F.col("pos")) * F.col("_x0") + (F.col("pos") - lo_pos) * F.col("_x1"))
-    return per_q.groupBy(*keys).pivot("name", names).agg(F.first(qv))
+    wide = per_q.groupBy(*sk).pivot("name", names).agg(F.first(qv))
+    return wide.select(*[F.col(s_).alias(k) for s_, k in zip(sk, keys)], *names)
