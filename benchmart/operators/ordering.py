@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import broadcast_if_small, checkpoint
+from ..session import checkpoint
 
 # Rows of one worksheet at most (the spreadsheet format's limit): row indexes of a file
 # fall into one bucket of this size, so a (file, bucket) group is bounded.
@@ -46,7 +46,8 @@ def number_in_file_order(df: DataFrame, file_col: str = "source_file", index_col
     offset is the running sum of the group counts (one row per group, ordered by file
     then bucket); inside a group ``row_number`` over the row index finishes the count.
     Unlike sampled range partitioning, nothing depends on a sample, so no checkpoint is
-    needed between the counting and the numbering.
+    needed between the counting and the numbering. The offsets table is joined back with
+    adaptive execution choosing broadcast from its measured size.
     """
     b = F.floor(F.col(index_col) / bucket_rows).cast("bigint")
     tagged = df.withColumn("_bucket", b)
@@ -54,7 +55,7 @@ def number_in_file_order(df: DataFrame, file_col: str = "source_file", index_col
     prior = Window.orderBy(file_col, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(file_col, "_bucket", F.coalesce(F.sum("_cnt").over(prior), F.lit(0)).alias("_off"))
     within = Window.partitionBy(file_col, "_bucket").orderBy(index_col)
-    j = tagged.join(broadcast_if_small(offsets), [file_col, "_bucket"])
+    j = tagged.join(offsets, [file_col, "_bucket"])
     return j.withColumn(name, (F.col("_off") + F.row_number().over(within) + (start - 1)).cast("bigint")).drop(
         "_bucket", "_off")
 

@@ -96,14 +96,14 @@ def canonicalize_raw(rows: DataFrame) -> DataFrame:
 def infer_missing_columns(canonical: DataFrame, file_column: str = "source_file") -> DataFrame:
     """Infer crypto_type and environment_type for files that lack the column entirely.
 
-    The whole-column test is one partial aggregate per file (a small table, broadcast
-    after a size check), so a huge file is never gathered into one task; rows of files
-    with any value keep theirs exactly, NULLs included.
+    The whole-column test is one partial aggregate per file, so a huge file is never
+    gathered into one task. The per-file table (one row per file) is joined back; adaptive
+    execution measures it at run time and broadcasts it when small, otherwise it stays a
+    shuffle join. Rows of files with any value keep theirs exactly, NULLs included.
     """
     flags = canonical.groupBy(file_column).agg(
         (F.count("crypto_type") == 0).alias("_no_crypto"),
         (F.count("environment_type") == 0).alias("_no_env"))
-    flags = broadcast_if_small(flags)
     j = canonical.join(flags, file_column, "left")
     return j.withColumns({
         "crypto_type": F.when(F.col("_no_crypto"), infer_crypto_type("library")).otherwise(F.col("crypto_type")),

@@ -70,20 +70,29 @@ def load_flat(spark: SparkSession, root: str, source: str = "auto") -> FlatLoad:
     empty = spark.createDataFrame([], FLAT)
     if choice is None:
         return FlatLoad(empty, "none")
-    has_files = _readable(spark, t.path("bench_files"))
-    raw_ok = (has_files and _readable(spark, t.path("bench_raw"))
-              and raw_workbook_files(t.table("bench_files")).limit(1).count() > 0)
-    wh_ok = all(_readable(spark, t.path(n)) for n in ("fact_benchmark", "dim_algorithm", "dim_operation",
-                                                      "dim_hardware"))
-    star_ok = (has_files and _readable(spark, t.path("sheet_facts"))
-               and latest_snapshot_file(t.table("bench_files")).limit(1).count() > 0)
+
+    def raw_ok() -> bool:
+        return (_readable(spark, t.path("bench_files")) and _readable(spark, t.path("bench_raw"))
+                and raw_workbook_files(t.table("bench_files")).limit(1).count() > 0)
+
+    def wh_ok() -> bool:
+        return all(_readable(spark, t.path(n)) for n in ("fact_benchmark", "dim_algorithm", "dim_operation",
+                                                          "dim_hardware"))
+
+    def star_ok() -> bool:
+        return (_readable(spark, t.path("bench_files")) and _readable(spark, t.path("sheet_facts"))
+                and latest_snapshot_file(t.table("bench_files")).limit(1).count() > 0)
+
+    available = {"raw": raw_ok, "mysql": wh_ok, "excel": star_ok}
     if choice == "auto":
-        choice = "raw" if raw_ok else "mysql" if wh_ok else "excel" if star_ok else "none"
-    if choice == "raw" and raw_ok:
+        choice = next((name for name in ("raw", "mysql", "excel") if available[name]()), "none")
+    elif not available[choice]():
+        choice = "none"
+    if choice == "raw":
         return FlatLoad(raw_flat(t.table("bench_raw"), t.table("bench_files")), "raw")
-    if choice == "mysql" and wh_ok:
+    if choice == "mysql":
         return FlatLoad(warehouse_flat_clean(t), "mysql")
-    if choice == "excel" and star_ok:
+    if choice == "excel":
         return FlatLoad(star_flat(t), "excel")
     return FlatLoad(empty, "none")
 
