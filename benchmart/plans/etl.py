@@ -22,7 +22,7 @@ from ..operators.keys import LINEAGE, assign_fact_keys, dimension_lookups
 from ..operators.keys import with_lookups
 from ..operators.raw import fact_measures_select_sql, measure_columns
 from ..schemas import DIM_ALGORITHM, DIM_HARDWARE, DIM_OPERATION, FACT_BENCHMARK, STAR_TABLES
-from ..session import broadcast_if_small, checkpoint
+from ..session import broadcast_if_small, materialize
 from ..sources.workbooks import raw_workbook_files, scan_raw_workbooks, skipped_raw_files
 from .seeds import SEED_ALGORITHMS, SEED_HARDWARE, SEED_OPERATIONS
 from .store import Warehouse
@@ -170,9 +170,9 @@ def run_etl(spark: SparkSession, wh: Warehouse, raw_rows: DataFrame, files: Data
         seed_dimensions(spark, wh, current_dims)
         dims = {n: wh.read(n) for n in DIMENSION_KEYS}
         wh.write("skipped_files", skipped_raw_files(files))
-        # classified once into the shared checkpoint folder: rejects, numbering and facts
-        # all read it instead of re-scanning and re-deduplicating the raw rows
-        classified = checkpoint(classify_raw(raw_rows, files, dims))
+        # classified once into the shared work folder: rejects, numbering and facts all
+        # read it instead of re-scanning and re-deduplicating the raw rows
+        classified = materialize(classify_raw(raw_rows, files, dims), "classified")
         seen = Observation("seen")
         observed = classified.observe(seen, F.count("*").alias("rows"),
                                       F.count_if(F.col("reason").isNotNull()).alias("rejected"))

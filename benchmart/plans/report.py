@@ -18,7 +18,7 @@ from ..functions.categories import SECURITY_ORDINAL, contains_any_ci, normalize_
 from ..operators import filters, kpis, panels
 from ..operators.filters import CLEAR, CONTRACTS, PAYMENTS, Selection
 from ..operators.ordering import count_before
-from ..session import broadcast_if_small, checkpoint
+from ..session import broadcast_if_small, materialize
 
 PANELS = ["kem_ranking", "security_vs_speed", "signature_comparison", "cloud_latency", "local_latency",
           "rsa_vs_mlkem"]
@@ -179,56 +179,70 @@ def batch_dashboard_requests(flat: DataFrame, requests: DataFrame) -> DataFrame:
     """Panel visibility, sizes, filtered row count and fastest ML-KEM algorithm per request.
 
     1. Attribute cells: the distinct filterable attribute combinations of the measurements
-       (bounded by the dimension sizes), each with a cell id.
-    2. Requests x cells on the categorical conditions: a nested-loop join of two small
-       tables (requests, cells), no measurement involved.
-    3. Latency ranges: each (request, cell) asks how many measurements of the cell lie in
-       [lo, hi]. Both ends are answered by exact rank lookups among the cell's sorted
-       latencies (:func:`count_before`), so no request is ever joined to measurements.
-    4. Fastest ML-KEM row: the first value at or above ``lo`` in each key-encapsulation cell
-       (rank lookup), kept if it is at most ``hi``; the request takes the minimum.
+       (bounded by the dimension sizes), each with its latency span, size and fastest row.
+    2. Requests x cells on the categorical conditions and on the cell's span meeting the
+       request's range: a nested-loop join of two small tables (requests, cells), no
+       measurement involved.
+    3. A cell inside the range counts whole and brings its fastest row. Only a cell that
+       a range end cuts needs its in-range count, answered by exact rank lookups among the
+       cell's sorted latencies (:func:`count_before`), so no request is ever joined to
+       measurements.
+    4. The fastest ML-KEM row of a cut cell is the first value at or above ``lo`` (a rank
+       lookup), kept when it is at most ``hi``; the request takes the minimum.
     """
-    rows = flat.withColumn("_cnorm", normalize_category("crypto_type"))
-    cells = rows.groupBy("library", "operation", "environment", "environment_type", "processor",
-                         "operating_system", "_cnorm", "security_level").agg(F.count("*").alias("_size"))
-    cells = cells.withColumn("_cell", F.xxhash64("library", "operation", "environment", "environment_type",
-                                                  "processor", "operating_system", "_cnorm", "security_level"))
+    cell_cols = ["library", "operation", "environment", "environment_type", "processor", "operating_system",
+                 "_cnorm", "security_level"]
+    rows = flat.withColumn("_cnorm", normalize_category("crypto_type")).withColumn("_cell", F.xxhash64(*cell_cols))
+    timed = F.when(F.col(MS).isNotNull(), F.struct(F.col(MS).alias("v"), F.col("row_order").alias("o")))
+    cells = rows.groupBy("_cell", *cell_cols).agg(
+        F.count(MS).alias("_size"), F.min(MS).alias("_min"), F.max(MS).alias("_max"), F.min(timed).alias("_first"))
     cells = cells.withColumns(_flags(F.col("library"), F.col("operation"), F.col("security_level"),
                                      F.col("environment_type")))
     req = normalize_requests(requests)
+    # the cells are broadcast; the requests are spread over the shuffle partitions so
+    # the condition is evaluated in parallel even when the requests arrive as one file
+    spread = req.repartition(int(flat.sparkSession.conf.get("spark.sql.shuffle.partitions")), "request_id")
     c = broadcast_if_small(cells)
     cond = (_member("environments", c["environment"]) & _member("libraries", c["library"])
             & _member("operations", c["operation"]) & _member("environment_types", c["environment_type"])
             & _member("processors", c["processor"]) & _member("operating_systems", c["operating_system"])
-            & _member("crypto_types", c["_cnorm"]))
-    pairs = req.select("request_id", "lo", "hi", "environments", "libraries", "operations", "environment_types",
-                       "processors", "operating_systems", "crypto_types").join(c, cond).select(
+            & _member("crypto_types", c["_cnorm"]) & (c["_max"] >= F.col("lo")) & (c["_min"] <= F.col("hi")))
+    pairs = spread.select("request_id", "lo", "hi", "environments", "libraries", "operations", "environment_types",
+                          "processors", "operating_systems", "crypto_types").join(c, cond).select(
         "request_id", "lo", "hi", "_cell", "library", "operation", "security_level", "kem", "sec", "sig", "series",
-        "cloud", "local", "rsa_kem")
-    pairs = checkpoint(pairs.withColumn("_pair", F.monotonically_increasing_id()))
-    values = (rows.where(F.col(MS).isNotNull())
-              .withColumn("_cell", F.xxhash64("library", "operation", "environment", "environment_type",
-                                              "processor", "operating_system", "_cnorm", "security_level"))
-              .select("_cell", F.col(MS).alias("_v"), "row_order"))
-    pts = pairs.select("_cell", F.col("lo").alias("_v"), (F.col("_pair") * 2).alias("_qid"),
-                       F.lit(True).alias("_strict")).unionByName(
-        pairs.select("_cell", F.col("hi").alias("_v"), (F.col("_pair") * 2 + 1).alias("_qid"),
-                     F.lit(False).alias("_strict")))
+        "cloud", "local", "rsa_kem", "_size", "_min", "_max", "_first")
+    pairs = materialize(pairs.withColumns({"_pair": F.monotonically_increasing_id(),
+                                           "_whole": (F.col("_min") >= F.col("lo")) & (F.col("_max") <= F.col("hi"))}),
+                        "request-cells")
+    whole = pairs.where("_whole").select(
+        "request_id", "library", "operation", "security_level", "kem", "sec", "sig", "series", "cloud", "local",
+        "rsa_kem", F.col("_size").alias("_in"), F.when(F.col("kem"), F.col("_first")).alias("_best"))
+    cut = pairs.where(~F.col("_whole"))
+    values = rows.where(F.col(MS).isNotNull()).select("_cell", F.col(MS).alias("_v"), "row_order")
+    pts = cut.select("_cell", F.col("lo").alias("_v"), (F.col("_pair") * 2).alias("_qid"),
+                     F.lit(True).alias("_strict")).unionByName(
+        cut.select("_cell", F.col("hi").alias("_v"), (F.col("_pair") * 2 + 1).alias("_qid"),
+                   F.lit(False).alias("_strict")))
     q, ranked = count_before(values, pts, ["_cell"], "row_order")
     lo_q = q.where(F.col("_qid") % 2 == 0).select((F.col("_qid") / 2).cast("bigint").alias("_pair"),
                                                    F.col("_before").alias("_below_lo"))
     hi_q = q.where(F.col("_qid") % 2 == 1).select(((F.col("_qid") - 1) / 2).cast("bigint").alias("_pair"),
                                                    F.col("_before").alias("_upto_hi"))
-    counted = pairs.join(lo_q, "_pair").join(hi_q, "_pair").withColumn(
+    counted = cut.join(lo_q, "_pair").join(hi_q, "_pair").withColumn(
         "_in", F.greatest(F.col("_upto_hi") - F.col("_below_lo"), F.lit(0)))
-    first = (counted.where(F.col("kem") & (F.col("_in") > 0))
-             .select("_pair", "request_id", "library", "_cell", (F.col("_below_lo") + 1).alias("_rank"))
-             .join(ranked.select("_cell", "_rank", "_v", "row_order"), ["_cell", "_rank"])
-             .groupBy("request_id").agg(F.min_by("library", F.struct("_v", "row_order")).alias("best_kem")))
-    weighted = counted.withColumn("n_ms", F.col("_in"))
-    per_req = weighted.groupBy("request_id").agg(*_panel_counts(weighted, "_in"))
+    firsts = (counted.where(F.col("kem") & (F.col("_in") > 0))
+              .select("_pair", "_cell", (F.col("_below_lo") + 1).alias("_rank"))
+              .join(ranked.select("_cell", "_rank", "_v", "row_order"), ["_cell", "_rank"])
+              .select("_pair", F.struct(F.col("_v").alias("v"), F.col("row_order").alias("o")).alias("_best")))
+    cut_rows = counted.join(firsts, "_pair", "left").select(
+        "request_id", "library", "operation", "security_level", "kem", "sec", "sig", "series", "cloud", "local",
+        "rsa_kem", "_in", "_best")
+    per_pair = whole.unionByName(cut_rows).withColumn("n_ms", F.col("_in"))
+    per_req = per_pair.groupBy("request_id").agg(
+        *_panel_counts(per_pair, "_in"),
+        F.min_by("library", F.when(F.col("_in") > 0, F.col("_best"))).alias("best_kem"))
     base = req.select("request_id", "is_payments", "is_contracts")
-    out = (base.join(per_req, "request_id", "left").join(first, "request_id", "left")
+    out = (base.join(per_req, "request_id", "left")
            .select("request_id", F.explode(_visibility_rows(F.col("is_payments"), F.col("is_contracts"))).alias("_r"),
                    F.coalesce("n_filtered", F.lit(0)).cast("bigint").alias("n_filtered"),
                    F.coalesce("best_kem", F.lit("--")).alias("best_kem")))

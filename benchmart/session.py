@@ -103,6 +103,18 @@ def checkpoint(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Cut lineage by writing ``df`` as Parquet under the shared work folder and reading it back.
+
+    Cheaper than a checkpoint for wide rows (columnar, compressed) when later steps need the
+    same rows but not the same partitioning.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the Hadoop file system of the path."""
     jvm = spark._jvm
@@ -117,4 +129,4 @@ def local_path(path: str) -> str:
 
 
 __all__ = ["build_session", "work_dir", "new_run_dir", "row_count", "broadcast_if_small",
-           "checkpoint", "exists", "local_path", "BROADCAST_MAX_ROWS"]
+           "checkpoint", "materialize", "exists", "local_path", "BROADCAST_MAX_ROWS"]
