@@ -43,8 +43,8 @@ def build_session(master: str | None = None, app_name: str = "benchmart",
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when that is unset (a local run)
-    a fresh temporary folder is created and registered as the checkpoint folder.
+    It is the cluster's ``spark.checkpoint.dir``. Only when that is unset in a local run is
+    a fresh temporary folder created and registered; on a cluster an unset folder is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -52,6 +52,8 @@ def work_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="benchmart-")
     spark.sparkContext.setCheckpointDir(local)
     return local

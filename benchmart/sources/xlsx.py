@@ -21,7 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..schemas import RAW_HEADERS, RAW_SHEET_NAME
+from ..functions.text import to_num
+from ..schemas import RAW_HEADERS, RAW_SHEET_NAME, SHEET_FACT_COLUMNS
 
 NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -146,3 +147,17 @@ def list_workbooks(spark: SparkSession, paths: str, kind: str) -> DataFrame:
 def raw_rows_from_cells(cells: DataFrame, headers: list[str] = RAW_HEADERS) -> DataFrame:
     """The raw sheet as all-text columns: lineage plus one column per header (NULL if absent)."""
     return cells.select("source_file", "row_index", *[F.col("cells")[h].alias(h) for h in headers])
+
+
+def star_fact_rows(cells: DataFrame) -> DataFrame:
+    """A decoded ``fact_benchmark`` sheet as the sheet-fact table: known columns typed, extras as text.
+
+    The extra headers are read from the decoded rows (their distinct map keys) so that
+    workbooks with additional columns keep them.
+    """
+    known = [c for c, _ in SHEET_FACT_COLUMNS]
+    extra = (cells.select(F.explode(F.map_keys("cells")).alias("k")).distinct()
+             .where(~F.col("k").isin(known)).orderBy("k").collect())
+    cols = [to_num(F.col("cells")[c]).cast(t).alias(c) if t.typeName() != "string" else F.col("cells")[c].alias(c)
+            for c, t in SHEET_FACT_COLUMNS]
+    return cells.select("source_file", *cols, *[F.col("cells")[r.k].alias(r.k) for r in extra])

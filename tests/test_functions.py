@@ -121,3 +121,19 @@ def test_ci95_worked_example(spark):
     assert math.isclose(r, 6.496141, abs_tol=1e-6)
     single = spark.createDataFrame([(5.0,)], "v double").agg(F.stddev_samp("v").alias("s"), F.count("v").alias("n"))
     assert single.select(ci95("s", "n")).first()[0] == 0.0
+
+
+def test_dataset_version_laws(spark):
+    from benchmart.operators.kpis import dataset_version
+    schema = "library string, operation string, response_ms double"
+    rows = [("A", "sign", 1.0), ("B", None, 2.0), ("", "x", None)]
+
+    def version(rs, parts=1):
+        return dataset_version(spark.createDataFrame(rs, schema).repartition(parts)).first()
+    base = version(rows)
+    assert base.n_rows == 3 and base.version.startswith("3:")
+    assert version(list(reversed(rows)), 3).version == base.version
+    assert version([("A", "sign", 1.0), ("B", "", 2.0), ("", "x", None)]).version != base.version
+    assert version([("A", "sign", 1.0), ("B", None, 2.0), (None, "x", None)]).version != base.version
+    assert version(rows[:2]).version != base.version
+    assert version([]).version == "empty:0" and version([]).n_rows == 0

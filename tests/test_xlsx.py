@@ -56,3 +56,25 @@ def test_decode_raw_sheet(spark):
     listing = xlsx.list_workbooks(spark, folder, "raw").first()
     assert listing.sheets == ["Resumo", "Dados Brutos"] and listing.kind == "raw"
     assert xlsx.read_sheet_cells(spark, folder, "fact_benchmark").count() == 0
+
+
+STAR_SHEET = """<?xml version="1.0" encoding="UTF-8"?>
+<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>
+<row r="1"><c r="A1" t="inlineStr"><is><t>sk_benchmark</t></is></c><c r="B1" t="inlineStr"><is><t>sk_algorithm</t></is></c>
+<c r="C1" t="inlineStr"><is><t>execution_time_ms</t></is></c><c r="D1" t="inlineStr"><is><t>anotacao</t></is></c></row>
+<row r="2"><c r="A2"><v>1</v></c><c r="B2"><v>7</v></c><c r="C2"><v>0.25</v></c><c r="D2" t="inlineStr"><is><t>ok</t></is></c></row>
+<row r="3"><c r="A3"><v>2</v></c><c r="C3"><v>bad</v></c></row>
+</sheetData></worksheet>"""
+
+
+def test_decode_star_fact_sheet(spark):
+    folder = tempfile.mkdtemp(prefix="benchmart-test-xlsx-star-")
+    with zipfile.ZipFile(os.path.join(folder, "estrela.xlsx"), "w") as zf:
+        zf.writestr("xl/workbook.xml", WORKBOOK.replace("Dados Brutos", "fact_benchmark"))
+        zf.writestr("xl/_rels/workbook.xml.rels", RELS)
+        zf.writestr("xl/worksheets/sheet1.xml", SHEET1)
+        zf.writestr("xl/worksheets/sheet2.xml", STAR_SHEET)
+    facts = xlsx.star_fact_rows(xlsx.read_sheet_cells(spark, folder, "fact_benchmark"))
+    rows = {r.sk_benchmark: r for r in facts.collect()}
+    assert rows[1].sk_algorithm == 7 and rows[1].execution_time_ms == 0.25 and rows[1].anotacao == "ok"
+    assert rows[2].sk_algorithm is None and rows[2].execution_time_ms is None and rows[2].memory_usage_mb is None
