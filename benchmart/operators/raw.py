@@ -12,7 +12,6 @@ from ..functions.categories import infer_crypto_type, infer_environment_type
 from ..functions.sql import infer_crypto_type_sql, infer_environment_type_sql, lower_strip_sql, to_num_sql
 from ..functions.text import lower_strip, nan_to_null, to_num
 from ..schemas import FLAT_NUMERIC
-from ..session import broadcast_if_small
 from ..sources.workbooks import SCAN_RAW_WORKBOOKS_SQL
 
 LINEAGE = ["source_file", "row_index"]
