@@ -252,8 +252,9 @@ def batch_dashboard_requests(flat: DataFrame, requests: DataFrame) -> DataFrame:
 def startup_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Load the flat table, then the unfiltered panels, headline strip, options, summary and details."""
     from .load import load_flat
-    flat = load_flat(spark, root).df
-    report = report_panels(flat, CLEAR)
+    # every part reads the same flat rows: write them once to the shared work folder
+    flat = materialize(load_flat(spark, root).df, "startup-flat")
+    report = report_panels(flat, CLEAR, persist=False)
     out = {f"panel_{k}": v for k, v in report.panels.items()}
     out["panel_visibility"] = report.visibility
     out["kpi_summary"] = kpis.kpi_summary(flat)

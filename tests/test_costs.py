@@ -88,3 +88,17 @@ def test_unknown_latency_gives_unknown_demand(spark):
     flat = spark.createDataFrame([("x", None), ("y", -5.0)], "crypto_type string, response_ms double")
     got = {r.category: r.req_mean_vcpu_s for r in costs.vcpu_demand(flat, 1e9, 1.0).collect()}
     assert got == {"x": None, "y": 0.0}
+
+
+def test_cost_never_falls_as_volume_grows(spark):
+    prices = book(spark, [])
+    flat = spark.createDataFrame([("x", 2.0), ("x", 5.0), ("y", 0.4)], "crypto_type string, response_ms double")
+    sel = costs.select_providers(prices, None)
+    prov = costs.selected_provider_settings(prices, sel)
+    previous = None
+    for ops in (1e3, 1e6, 1e9, 1e12):
+        got = {(r.provider, r.category): r.cost_p95_usd
+               for r in costs.cloud_cost(costs.vcpu_demand(flat, ops, 1.0), prov, "free").collect()}
+        if previous is not None:
+            assert all(got[k] >= previous[k] for k in got)
+        previous = got

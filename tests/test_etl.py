@@ -124,3 +124,14 @@ def test_etl_audit_counts_repeated_lines_once(spark):
     assert got["s1"].duration_seconds == 3.0 and got["s1"].records_loaded == 8 and got["s1"].stages == 2
     assert got["s2"].status == "error" and got["s2"].duration_seconds is None
     assert sorted(r.rank for r in got.values()) == [1, 2]
+
+
+def test_resolved_and_unresolved_partition_the_rows(spark, tables):
+    from benchmart.operators.keys import resolve_surrogate_keys, unresolved_rows
+    from benchmart.sources.workbooks import scan_raw_workbooks
+    scanned = scan_raw_workbooks(tables.table("bench_raw"), tables.table("bench_files"))
+    args = (tables.table("dim_algorithm"), tables.table("dim_operation"), tables.table("dim_hardware"))
+    ok = resolve_surrogate_keys(scanned, *args).select("source_file", "row_index")
+    bad = unresolved_rows(scanned, *args).select("source_file", "row_index")
+    assert ok.count() + bad.count() == scanned.count()
+    assert ok.intersect(bad).count() == 0

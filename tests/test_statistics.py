@@ -90,3 +90,15 @@ def test_approximate_percentiles_within_rank_error(spark, p):
     s = sorted(values)
     ranks = [i + 1 for i, v in enumerate(s) if v == got]
     assert ranks and min(abs(k - math.ceil(p * len(s))) for k in ranks) <= 0.01 * len(s)
+
+
+def test_panels_do_not_depend_on_partitioning(spark):
+    from benchmart.operators.panels import kem_ranking
+    rnd = random.Random(5)
+    rows = [(f"ML-KEM-{rnd.choice([512, 768])}", "encap", rnd.random(), -i) for i in range(500)]
+    flat = spark.createDataFrame(rows, "library string, operation string, response_ms double, row_order bigint")
+    one = sorted(tuple(r) for r in kem_ranking(flat.coalesce(1)).collect())
+    many = sorted(tuple(r) for r in kem_ranking(flat.repartition(7)).collect())
+    assert len(one) == len(many) == 2
+    for a, b in zip(one, many):
+        assert a[:3] == b[:3] and all(math.isclose(x, y, rel_tol=1e-9) for x, y in zip(a[3:7], b[3:7]))
