@@ -232,7 +232,7 @@ SELECT coalesce((SELECT library FROM flat WHERE contains(lower(library), 'ml-kem
        (SELECT count(DISTINCT library) FROM flat) AS n_algorithms
 """)
 DEFAULT_LATENCY_RANGE_SQL = with_flat("""
-SELECT CASE WHEN n = 0 THEN 0.0 ELSE 0.0 END AS lo,
+SELECT CAST(0.0 AS DOUBLE) AS lo,
        CASE WHEN n = 0 THEN 1000.0 WHEN p99 > 0 THEN p99 ELSE mx END AS hi
 FROM (SELECT count(*) AS n, quantile_cont(response_ms, 0.99) AS p99, max(response_ms) AS mx FROM flat)
 """)
