@@ -677,3 +677,24 @@ def export_detail_csv_job(spark: SparkSession, root: str) -> DataFrame:
     detail = filters.detail_table(warehouse_flat(spark, root), "signature").drop("row_order")
     path = export.export_csv(detail, new_run_dir(spark, "export") + "/detail_signature.csv")
     return export.read_csv_text(spark, path, detail.columns)
+
+
+def _vcpu_demand_sql() -> str:
+    from .functions.sql import lower_strip_sql
+    ops = float(EXAMPLE_MONTHLY_OPS)
+    return filters.with_flat(f"""
+, latest AS (SELECT body FROM price_files ORDER BY modified_at DESC, path LIMIT 1)
+, setting AS (SELECT CASE WHEN json_valid(body)
+                          THEN try_cast(json_extract_string(body, '$.cost_model.assumed_vcpu_per_operation') AS DOUBLE)
+                     END AS v FROM latest)
+, vpo AS (SELECT coalesce((SELECT CASE WHEN v > 0 THEN v END FROM setting), 1.0) AS vpo)
+SELECT category, mean_ms, p95_ms,
+       CASE WHEN mean_ms IS NOT NULL THEN greatest(mean_ms, 0.0) / 1000.0 * {ops!r} * vpo END AS req_mean_vcpu_s,
+       CASE WHEN p95_ms IS NOT NULL THEN greatest(p95_ms, 0.0) / 1000.0 * {ops!r} * vpo END AS req_p95_vcpu_s
+FROM (SELECT {lower_strip_sql('crypto_type')} AS category, avg(response_ms) AS mean_ms,
+             quantile_cont(response_ms, 0.95) AS p95_ms
+      FROM flat GROUP BY 1), vpo
+""")
+
+
+VCPU_DEMAND_SQL = _vcpu_demand_sql()

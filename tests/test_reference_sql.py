@@ -98,6 +98,7 @@ CASES = {
     "report_panels": (jobs.report_panels_job, jobs.REPORT_PANELS_SQL),
     "batch_dashboard_requests": (jobs.batch_dashboard_requests_job, jobs.BATCH_DASHBOARD_REQUESTS_SQL),
     "export_star": (jobs.export_star_job, export.EXPORT_STAR_SQL),
+    "vcpu_demand": (jobs.vcpu_demand_job, jobs.VCPU_DEMAND_SQL),
 }
 
 FOLDERS = ["sf0.001", "odd"]
