@@ -310,6 +310,11 @@ def throughput_job(spark: SparkSession, root: str) -> DataFrame:
     return extended.throughput(warehouse_flat(spark, root))
 
 
+def machine_speedup_job(spark: SparkSession, root: str) -> DataFrame:
+    """Machines ranked per algorithm and operation by mean latency, against the fastest."""
+    return extended.machine_speedup(warehouse_flat(spark, root))
+
+
 def compare_libraries_job(spark: SparkSession, root: str) -> DataFrame:
     """RSA-2048 against ML-KEM-512 per functional operation."""
     return extended.compare_libraries(warehouse_flat(spark, root))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.categories import functional_operation
@@ -221,3 +221,39 @@ FROM (SELECT {functional_operation_sql('operation')} AS operation,
 
 
 COMPARE_LIBRARIES_SQL = compare_libraries_sql()
+
+
+MACHINE_KEYS = ["environment", "processor", "operating_system"]
+
+
+def machine_speedup(flat: DataFrame) -> DataFrame:
+    """Machines ranked per algorithm and operation by mean latency, against the fastest one.
+
+    One row per (algorithm, operation, machine) with non-NULL latency: ``mean_ms``, ``n``,
+    ``slowdown`` = mean / the fastest machine's mean (1.0 for the fastest; NULL when that
+    mean is not positive) and ``rank`` (1 = fastest, ties by machine names). The window runs
+    over the per-machine means only, one partition per algorithm and operation.
+    """
+    keys = ["library", "operation"]
+    g = flat.where(F.col(MS).isNotNull()).groupBy(*keys, *MACHINE_KEYS).agg(
+        F.avg(MS).alias("mean_ms"), F.count(MS).alias("n"))
+    pair = Window.partitionBy(*keys)
+    order = Window.partitionBy(*keys).orderBy(F.col("mean_ms").asc(), *[F.col(c).asc_nulls_last() for c in MACHINE_KEYS])
+    best = F.min("mean_ms").over(pair)
+    return g.select(*keys, *MACHINE_KEYS, "mean_ms", "n",
+                    F.when(best > 0, F.col("mean_ms") / best).alias("slowdown"),
+                    F.row_number().over(order).cast("int").alias("rank"))
+
+
+MACHINE_SPEEDUP_SQL = with_flat("""
+SELECT library, operation, environment, processor, operating_system, mean_ms, n,
+       CASE WHEN min(mean_ms) OVER (PARTITION BY library, operation) > 0
+            THEN mean_ms / min(mean_ms) OVER (PARTITION BY library, operation) END AS slowdown,
+       CAST(row_number() OVER (PARTITION BY library, operation
+                               ORDER BY mean_ms, environment NULLS LAST, processor NULLS LAST,
+                                        operating_system NULLS LAST) AS INTEGER) AS rank
+FROM (SELECT library, operation, environment, processor, operating_system, avg(response_ms) AS mean_ms,
+             count(response_ms) AS n
+      FROM flat WHERE response_ms IS NOT NULL
+      GROUP BY library, operation, environment, processor, operating_system)
+""")

@@ -61,6 +61,7 @@ CASES = {
     "payload_sensitivity": (jobs.payload_sensitivity_job, extended.PAYLOAD_SENSITIVITY_SQL),
     "throughput": (jobs.throughput_job, extended.THROUGHPUT_SQL),
     "compare_libraries": (jobs.compare_libraries_job, extended.COMPARE_LIBRARIES_SQL),
+    "machine_speedup": (jobs.machine_speedup_job, extended.MACHINE_SPEEDUP_SQL),
     "infer_crypto_type": (jobs.infer_crypto_type_job, classify.INFER_CRYPTO_TYPE_SQL),
     "ranking_category": (jobs.ranking_category_job, classify.RANKING_CATEGORY_SQL),
     "tradeoff_category": (jobs.tradeoff_category_job, classify.TRADEOFF_CATEGORY_SQL),
