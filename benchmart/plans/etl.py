@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -72,6 +73,7 @@ def seed_dimensions(spark: SparkSession, wh: Warehouse, current: dict[str, DataF
     """
     current = current or {}
     added = None
+    writes = []
     for name, seed in seed_frames(spark).items():
         key = DIMENSION_KEYS[name]
         schema = STAR_TABLES[name]
@@ -84,11 +86,12 @@ def seed_dimensions(spark: SparkSession, wh: Warehouse, current: dict[str, DataF
             have = spark.createDataFrame([], schema)
         missing = seed.join(have.select(key), key, "left_anti")
         if not exists or missing.limit(1).count() > 0:
-            wh.write(name, _conform(have.unionByName(missing), schema))
+            writes.append((name, _conform(have.unionByName(missing), schema)))
         n = missing.agg(F.count("*").alias("n_seeded")).select(F.lit(name).alias("table_name"), "n_seeded")
         added = n if added is None else added.unionByName(n)
     if not wh.exists("fact_benchmark"):
-        wh.write("fact_benchmark", spark.createDataFrame([], FACT_BENCHMARK))
+        writes.append(("fact_benchmark", spark.createDataFrame([], FACT_BENCHMARK)))
+    write_all(wh, writes)
     counts = None
     for name in STAR_TABLES:
         c = wh.read(name).agg(F.count("*").alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
@@ -97,6 +100,18 @@ def seed_dimensions(spark: SparkSession, wh: Warehouse, current: dict[str, DataF
         "table_name", "n_rows", F.coalesce("n_seeded", F.lit(0)).cast("bigint").alias("n_seeded"))
 
 
+def write_all(wh: Warehouse, writes: list[tuple[str, DataFrame]]) -> None:
+    """Write independent small tables concurrently: each is its own Spark job, submitted
+    from its own thread so that one-task jobs share the cluster instead of queueing."""
+    if len(writes) <= 1:
+        for name, df in writes:
+            wh.write(name, df)
+        return
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for f in [pool.submit(wh.write, name, df) for name, df in writes]:
+            f.result()
+
+
 def classify_raw(raw_rows: DataFrame, files: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Classify raw rows in one plan: lookups are broadcast joins, the measures a projection."""
     scanned = scan_raw_workbooks(raw_rows, files, columns=CLASSIFY_HEADERS)
@@ -169,10 +184,13 @@ def run_etl(spark: SparkSession, wh: Warehouse, raw_rows: DataFrame, files: Data
         t0, s0 = time.time(), _now()
         seed_dimensions(spark, wh, current_dims)
         dims = {n: wh.read(n) for n in DIMENSION_KEYS}
-        wh.write("skipped_files", skipped_raw_files(files))
         # classified once into the shared work folder: rejects, numbering and facts all
-        # read it instead of re-scanning and re-deduplicating the raw rows
-        classified = materialize(classify_raw(raw_rows, files, dims), "classified")
+        # read it instead of re-scanning and re-deduplicating the raw rows; the record of
+        # skipped files is written alongside
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            skipped = pool.submit(wh.write, "skipped_files", skipped_raw_files(files))
+            classified = materialize(classify_raw(raw_rows, files, dims), "classified")
+            skipped.result()
         seen = Observation("seen")
         observed = classified.observe(seen, F.count("*").alias("rows"),
                                       F.count_if(F.col("reason").isNotNull()).alias("rejected"))
