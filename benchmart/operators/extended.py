@@ -238,7 +238,8 @@ def machine_speedup(flat: DataFrame) -> DataFrame:
     g = flat.where(F.col(MS).isNotNull()).groupBy(*keys, *MACHINE_KEYS).agg(
         F.avg(MS).alias("mean_ms"), F.count(MS).alias("n"))
     pair = Window.partitionBy(*keys)
-    order = Window.partitionBy(*keys).orderBy(F.col("mean_ms").asc(), *[F.col(c).asc_nulls_last() for c in MACHINE_KEYS])
+    order = Window.partitionBy(*keys).orderBy(F.col("mean_ms").asc(),
+                                              *[F.col(c).asc_nulls_last() for c in MACHINE_KEYS])
     best = F.min("mean_ms").over(pair)
     return g.select(*keys, *MACHINE_KEYS, "mean_ms", "n",
                     F.when(best > 0, F.col("mean_ms") / best).alias("slowdown"),

@@ -60,7 +60,8 @@ def number_in_file_order(df: DataFrame, file_col: str = "source_file", index_col
         "_bucket", "_off")
 
 
-def count_before(values: DataFrame, queries: DataFrame, groups: Sequence[str], tiebreak: str) -> tuple[DataFrame, DataFrame]:
+def count_before(values: DataFrame, queries: DataFrame, groups: Sequence[str],
+                 tiebreak: str) -> tuple[DataFrame, DataFrame]:
     """Exact rank lookups of query points among grouped values, without per-group tasks.
 
     ``values`` has ``groups``, ``_v`` and the ``tiebreak`` column; ``queries`` has

@@ -300,7 +300,8 @@ def etl_run_summary(log: DataFrame) -> DataFrame:
         F.count_distinct("stage_name").cast("int").alias("stages"), severity.alias("_sev"),
         F.max(F.when(F.col("stage_name") == "load", F.col("records_processed"))).alias("records_loaded"),
         F.sum("duration_seconds").alias("duration_seconds"))
-    status = F.when(F.col("_sev") == 2, F.lit("error")).when(F.col("_sev") == 1, F.lit("warning")).otherwise(F.lit("ok"))
+    status = (F.when(F.col("_sev") == 2, F.lit("error")).when(F.col("_sev") == 1, F.lit("warning"))
+              .otherwise(F.lit("ok")))
     return g.select("session_id", "started_at", "ended_at", "stages", status.alias("status"), "records_loaded",
                     "duration_seconds")
 

@@ -82,7 +82,8 @@ def test_seed_is_rerunnable(spark):
 
 def test_bootstrap(spark, tables):
     raw, files = tables.table("bench_raw"), tables.table("bench_files")
-    keep = etl.bootstrap_if_empty(spark, new_warehouse(spark), tables.path("fact_benchmark"), raw, files, dims_of(tables))
+    keep = etl.bootstrap_if_empty(spark, new_warehouse(spark), tables.path("fact_benchmark"), raw, files,
+                                  dims_of(tables))
     assert keep.count() == tables.fact.count()
     wh = new_warehouse(spark)
     loaded = etl.bootstrap_if_empty(spark, wh, None, raw, files, dims_of(tables))

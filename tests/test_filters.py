@@ -61,7 +61,8 @@ def test_empty_input_stays_empty(spark):
 
 @pytest.fixture(scope="module")
 def membership(spark):
-    return spark.createDataFrame([("AWS", 10.0), ("GCP", 20.0), ("Azure", 30.0)], "environment string, response_ms double")
+    return spark.createDataFrame([("AWS", 10.0), ("GCP", 20.0), ("Azure", 30.0)],
+                                 "environment string, response_ms double")
 
 
 @pytest.mark.parametrize("column,values,n", [

@@ -84,7 +84,8 @@ def test_approximate_percentiles_within_rank_error(spark, p):
     from benchmart.operators.extended import latency_percentiles_approx
     rnd = random.Random(11)
     values = [rnd.expovariate(1.0) for _ in range(4000)]
-    flat = spark.createDataFrame([("A", "encap", v) for v in values], "library string, operation string, response_ms double")
+    flat = spark.createDataFrame([("A", "encap", v) for v in values],
+                                 "library string, operation string, response_ms double")
     r = latency_percentiles_approx(flat).first()
     got = {0.5: r.p50_ms, 0.95: r.p95_ms, 0.99: r.p99_ms}[p]
     s = sorted(values)

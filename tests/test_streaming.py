@@ -11,7 +11,8 @@ from benchmart.schemas import RAW_ROWS
 from benchmart.streaming.etl_status import etl_run_status_stream, read_status
 from benchmart.streaming.ingest import ingest_raw_stream, read_ingested
 
-FILES = "path string, kind string, modified_at timestamp_ntz, arrived_at timestamp_ntz, size_bytes bigint, sheets array<string>"
+FILES = ("path string, kind string, modified_at timestamp_ntz, arrived_at timestamp_ntz, size_bytes bigint, "
+         "sheets array<string>")
 
 
 def raw_row(f, i, alg, op, ms):
@@ -25,7 +26,8 @@ def test_ingest_resumes_and_counts_redeliveries_once(spark):
     files = spark.createDataFrame([("a.xlsx", "raw", t, t, 1, ["Dados Brutos"]), ("b.xlsx", "raw", t, t, 1, ["x"]),
                                    ("c.xlsx", "raw", t, t, 1, ["Dados Brutos"])], FILES)
     files.write.parquet(f"{base}/files")
-    a = [raw_row("a.xlsx", i, "ML-KEM-512", "encap", "1.5") for i in range(2, 6)] + [raw_row("a.xlsx", 5, "ML-KEM-512", "encap", "1.5")]
+    a = [raw_row("a.xlsx", i, "ML-KEM-512", "encap", "1.5") for i in range(2, 6)]
+    a.append(raw_row("a.xlsx", 5, "ML-KEM-512", "encap", "1.5"))
     b = [raw_row("b.xlsx", 2, "RSA-2048", "sign", "3")]
     c = [raw_row("c.xlsx", 2, None, "sign", "3"), raw_row("c.xlsx", 3, "X", "sign", "bad")]
     redelivered = [raw_row("a.xlsx", 3, "ML-KEM-512", "encap", "1.5")]
