@@ -23,7 +23,7 @@ from ..operators.keys import LINEAGE, assign_fact_keys, dimension_lookups
 from ..operators.keys import with_lookups
 from ..operators.raw import fact_measures_select_sql, measure_columns
 from ..schemas import DIM_ALGORITHM, DIM_HARDWARE, DIM_OPERATION, FACT_BENCHMARK, STAR_TABLES
-from ..session import broadcast_if_small, materialize
+from ..session import broadcast_if_small, materialize, release
 from ..sources.workbooks import raw_workbook_files, scan_raw_workbooks, skipped_raw_files
 from .seeds import SEED_ALGORITHMS, SEED_HARDWARE, SEED_OPERATIONS
 from .store import Warehouse
@@ -216,6 +216,7 @@ def run_etl(spark: SparkSession, wh: Warehouse, raw_rows: DataFrame, files: Data
             stage("load", "ok", n_loaded, s3, t3)
             status, msg = "ok", f"{n_loaded} facts loaded, {n_rej} rows rejected"
         stage("report", "ok", n_loaded, _now(), time.time())
+        release(classified)
         result = EtlResult(status, n_loaded, msg, session_id, n_read, n_rej, stages)
     except Exception as exc:  # a failed load is reported, not raised
         stage("report", "error", None, _now(), time.time())

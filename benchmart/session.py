@@ -32,6 +32,8 @@ def build_session(master: str | None = None, app_name: str = "benchmart",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               # checkpoint files are removed by Spark once nothing references them
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                # streaming de-duplication state lives in RocksDB (off-heap, on local disk
                # per executor, snapshotted to the checkpoint) instead of the JVM heap
@@ -113,12 +115,27 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Cut lineage by writing ``df`` as Parquet under the shared work folder and reading it back.
 
     Cheaper than a checkpoint for wide rows (columnar, compressed) when later steps need the
-    same rows but not the same partitioning.
+    same rows but not the same partitioning. :func:`release` deletes the folder afterwards.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, purpose)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    out = spark.read.parquet(path)
+    _materialized[id(out)] = path
+    return out
+
+
+_materialized: dict[int, str] = {}
+
+
+def release(df: DataFrame) -> None:
+    """Delete the folder that :func:`materialize` wrote for ``df`` (and only that folder)."""
+    path = _materialized.pop(id(df), None)
+    if path is None:
+        return
+    jvm = df.sparkSession._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -135,4 +152,4 @@ def local_path(path: str) -> str:
 
 
 __all__ = ["build_session", "work_dir", "new_run_dir", "row_count", "broadcast_if_small",
-           "checkpoint", "materialize", "exists", "local_path", "BROADCAST_MAX_ROWS"]
+           "checkpoint", "materialize", "release", "exists", "local_path", "BROADCAST_MAX_ROWS"]
