@@ -136,3 +136,22 @@ def test_resolved_and_unresolved_partition_the_rows(spark, tables):
     bad = unresolved_rows(scanned, *args).select("source_file", "row_index")
     assert ok.count() + bad.count() == scanned.count()
     assert ok.intersect(bad).count() == 0
+
+
+def test_upserted_dimensions_resolve_every_named_row(spark, tables):
+    out = dimensions.upsert_dimensions(tables.table("bench_raw"), tables.table("dim_algorithm"),
+                                       tables.table("dim_operation"), tables.table("dim_hardware"))
+    dims = {n: out[n] for n in ("dim_algorithm", "dim_operation", "dim_hardware")}
+    wh = new_warehouse(spark)
+    res = etl.run_etl(spark, wh, tables.table("bench_raw"), tables.table("bench_files"), dims)
+    assert res.status == "ok"
+    reasons = {r.reason: r.n for r in wh.read("raw_rejects").groupBy("reason").agg(F.count("*").alias("n")).collect()}
+    # rows still unresolved are exactly those whose key text is missing or blank
+    blank = tables.table("bench_raw").where(
+        F.col("algoritmo").isNull() | (F.trim("algoritmo") == "") | F.col("operacao").isNull()
+        | F.col("Provedor").isNull() | F.col("processador").isNull())
+    if not blank.limit(1).count():
+        assert not any(k.startswith("unresolved") for k in reasons)
+    before = etl.run_etl(spark, new_warehouse(spark), tables.table("bench_raw"), tables.table("bench_files"),
+                         dims_of(tables))
+    assert res.rows_loaded >= before.rows_loaded
