@@ -647,6 +647,12 @@ def cloud_cost_job(spark: SparkSession, root: str) -> DataFrame:
         "provider", "category", "pricing_model", "cost_mean_usd", "cost_p95_usd", "is_missing_price")
 
 
+def cost_per_million_ops_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cloud cost per million operations, per provider and crypto category."""
+    demand, providers = _cost_inputs(spark, root)
+    return costs.cost_per_million_ops(costs.cloud_cost(demand, providers), EXAMPLE_MONTHLY_OPS)
+
+
 # ---- reports ----------------------------------------------------------------------------
 
 def report_panels_job(spark: SparkSession, root: str) -> DataFrame:

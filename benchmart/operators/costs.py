@@ -302,3 +302,15 @@ def cost_settings(prices: DataFrame) -> dict:
 
 def environments_frame(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     return spark.createDataFrame([(n, i) for i, n in enumerate(names)], "environment string, order int")
+
+
+def cost_per_million_ops(cost: DataFrame, monthly_ops: float = DEFAULT_MONTHLY_OPS) -> DataFrame:
+    """Monthly cost turned into US$ per million operations, per provider and category.
+
+    Lets providers with different billing models be compared at any volume; rows with a
+    missing price keep their flag and read 0.
+    """
+    per = float(monthly_ops) / 1_000_000.0
+    return cost.select("provider", "category", "pricing_model",
+                       (F.col("cost_mean_usd") / per).alias("usd_per_million_mean"),
+                       (F.col("cost_p95_usd") / per).alias("usd_per_million_p95"), "is_missing_price")

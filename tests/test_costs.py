@@ -102,3 +102,10 @@ def test_cost_never_falls_as_volume_grows(spark):
         if previous is not None:
             assert all(got[k] >= previous[k] for k in got)
         previous = got
+
+
+def test_cost_per_million_ops(spark):
+    demand, prov = priced(spark, book(spark, []))
+    got = {r.provider: r for r in costs.cost_per_million_ops(costs.cloud_cost(demand, prov), 1e9).collect()}
+    assert math.isclose(got["AWS"].usd_per_million_mean, 0.034285714, abs_tol=1e-9)
+    assert math.isclose(got["GCP"].usd_per_million_p95, 0.022, abs_tol=1e-12)
