@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TYPES = {"int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(),
          "string": pa.string(), "binary": pa.binary(), "array<string>": pa.list_(pa.string()),
-         "array<bigint>": pa.list_(pa.int64())}
+         "array<bigint>": pa.list_(pa.int64()), "array<binary>": pa.list_(pa.binary())}
 
 
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]],
