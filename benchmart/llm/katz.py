@@ -27,7 +27,7 @@ from ..session import checkpoint, materialize, new_run_dir, release
 from .batches import map_batches, read_table, texts_of
 from .word_hashes import combine, hash_words, words_of
 
-CHUNK_WORDS = 2_500_000
+CHUNK_WORDS = 1_500_000
 # Questions that one table partition answers, about.
 PARTITION_ENTRIES = 1_500_000
 CHUNK_BUCKETS = 64
@@ -119,6 +119,22 @@ def array_of(value, kind=U32) -> np.ndarray:
     return np.frombuffer(value if isinstance(value, bytes) else value.as_buffer(), kind)
 
 
+def planes(values: np.ndarray) -> bytes:
+    """32-bit numbers with all their first bytes in front, then all second ones: small numbers compress well so."""
+    return values.astype(U32).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_planes(value: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(value, np.uint8).reshape(4, -1).T).view(U32).ravel()
+
+
+def rows_of(batches):
+    """One row at a time, as rows hold whole chunks."""
+    for batch in batches:
+        for at in range(len(batch)):
+            yield batch.slice(at, 1).to_pylist()[0]
+
+
 def pairs_of(row: dict, counts: np.ndarray, parts: int, heavy: int):
     """Distinct neighbouring words of a chunk, in the order in which they are sent.
 
@@ -151,16 +167,15 @@ def ask_words(chunks: DataFrame, parts: int) -> DataFrame:
     """Training counts of every chunk's words, and how many words have each count."""
 
     def ask(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                words, tokens = array_of(row["words"], U64), array_of(row["tokens"])
-                training = np.repeat(np.array(row["held_out"]) == 0, row["lengths"])
-                counts = np.bincount(tokens[training], minlength=len(words)).astype(U32)
-                cuts = np.searchsorted(slices_of(words, parts), np.arange(parts + 1))
-                used = np.flatnonzero(np.diff(cuts))
-                yield {"part": used, "chunk": [row["chunk"]] * len(used),
-                       "words": [words[cuts[p]:cuts[p + 1]].tobytes() for p in used],
-                       "counts": [counts[cuts[p]:cuts[p + 1]].tobytes() for p in used]}
+        for row in rows_of(batches):
+            words, tokens = array_of(row["words"], U64), array_of(row["tokens"])
+            training = np.repeat(np.array(row["held_out"]) == 0, row["lengths"])
+            counts = np.bincount(tokens[training], minlength=len(words)).astype(U32)
+            cuts = np.searchsorted(slices_of(words, parts), np.arange(parts + 1))
+            used = np.flatnonzero(np.diff(cuts))
+            yield {"part": used, "chunk": [row["chunk"]] * len(used),
+                   "words": [words[cuts[p]:cuts[p + 1]].tobytes() for p in used],
+                   "counts": [counts[cuts[p]:cuts[p + 1]].tobytes() for p in used]}
 
     def answer(table: pa.Table) -> pa.Table:
         words = np.concatenate([array_of(x, U64) for x in table.column("words")])
@@ -185,6 +200,16 @@ def ask_words(chunks: DataFrame, parts: int) -> DataFrame:
 CONTEXT = DISCOUNTED + 2
 
 
+def backoff_of(figures: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The weight of unseen seconds for each row of context figures: what the discount frees,
+    over the frequency of all words that were not seen there; 1 for words that begin no pair."""
+    figures = figures.astype(np.float64)
+    times = np.append(np.arange(1, DISCOUNTED + 1), 1)
+    total = figures[:, :-1] @ times
+    kept = figures[:, :-1] @ (times * np.append(factors[1:], 1.0)) / np.maximum(1, total)
+    return np.where(total > 0, np.maximum(1 - kept, 1e-9) / np.maximum(1 - figures[:, -1], 1e-9), 1.0)
+
+
 def ask_pairs(known: DataFrame, words: Words, parts: int, heavy: int) -> DataFrame:
     """Training counts of every chunk's pairs and figures of their first words.
 
@@ -192,30 +217,29 @@ def ask_pairs(known: DataFrame, words: Words, parts: int, heavy: int) -> DataFra
     """
 
     def ask(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                counts, names = array_of(row["counts"]), array_of(row["words"], U64)
-                _, _, _, first, second, times, part = pairs_of(row, counts, parts, heavy)
-                cuts = np.searchsorted(part, np.arange(parts + 1))
-                used = np.flatnonzero(np.diff(cuts))
-                out = {"part": used, "chunk": [row["chunk"]] * len(used), "first": [], "runs": [], "second": [],
-                       "times": [], "own": [], "heavy": []}
-                for p in used:
-                    a, b = cuts[p], cuts[p + 1]
-                    begin = np.flatnonzero(np.append(True, np.diff(first[a:b]) != 0))
-                    head = first[a:b][begin]
-                    out["first"].append(names[head].tobytes())
-                    out["heavy"].append((counts[head] > heavy).tobytes())
-                    out["runs"].append(np.diff(np.append(begin, b - a)).astype(U32).tobytes())
-                    # 40 bits tell the words after one word apart
-                    out["second"].append((names[second[a:b]] >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5].tobytes())
-                    out["times"].append(times[a:b].astype(U32).tobytes())
-                    out["own"].append(counts[second[a:b]].tobytes())
-                yield out
+        for row in rows_of(batches):
+            counts, names = array_of(row["counts"]), array_of(row["words"], U64)
+            _, _, _, first, second, times, part = pairs_of(row, counts, parts, heavy)
+            cuts = np.searchsorted(part, np.arange(parts + 1))
+            used = np.flatnonzero(np.diff(cuts))
+            out = {"part": used, "chunk": [row["chunk"]] * len(used), "first": [], "runs": [], "second": [],
+                   "times": [], "own": [], "heavy": []}
+            for p in used:
+                a, b = cuts[p], cuts[p + 1]
+                begin = np.flatnonzero(np.append(True, np.diff(first[a:b]) != 0))
+                head = first[a:b][begin]
+                out["first"].append(names[head].tobytes())
+                out["heavy"].append((counts[head] > heavy).tobytes())
+                out["runs"].append(planes(np.diff(np.append(begin, b - a))))
+                # 40 bits tell the words after one word apart
+                out["second"].append((names[second[a:b]] >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5].tobytes())
+                out["times"].append(planes(times[a:b]))
+                out["own"].append(planes(counts[second[a:b]]))
+            yield out
 
     def answer(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        runs = [array_of(r["runs"]) for r in rows]
+        runs = [from_planes(r["runs"]) for r in rows]
         names = np.concatenate([array_of(r["first"], U64) for r in rows])
         firsts, head = np.unique(names, return_inverse=True)
         context = np.repeat(head, np.concatenate(runs))
@@ -223,8 +247,8 @@ def ask_pairs(known: DataFrame, words: Words, parts: int, heavy: int) -> DataFra
         second[:, :5] = np.frombuffer(b"".join(r["second"] for r in rows), np.uint8).reshape(-1, 5)
         codes = combine(firsts[context], second.view(U64).ravel())
         _, at, index = np.unique(codes, return_index=True, return_inverse=True)
-        total = np.bincount(index, weights=np.concatenate([array_of(r["times"]) for r in rows])).astype(np.int64)
-        own = words.probability(np.concatenate([array_of(r["own"]) for r in rows])[at].astype(np.int64))
+        total = np.bincount(index, weights=np.concatenate([from_planes(r["times"]) for r in rows])).astype(np.int64)
+        own = words.probability(np.concatenate([from_planes(r["own"]) for r in rows])[at].astype(np.int64))
         figures = np.zeros((len(firsts), CONTEXT))
         owner, seen = context[at], total > 0
         for r in range(1, DISCOUNTED + 1):
@@ -238,7 +262,7 @@ def ask_pairs(known: DataFrame, words: Words, parts: int, heavy: int) -> DataFra
         n = [int((total == r).sum()) for r in range(1, DISCOUNTED + 2)]
         return pa.table({"chunk": pa.array([*(r["chunk"] for r in rows), None], pa.int64()),
                          "part": pa.array([*(r["part"] for r in rows), None], pa.int64()),
-                         "counts": pa.array([*(x.astype(U32).tobytes() for x in np.split(total[index], ends)),
+                         "counts": pa.array([*(planes(x) for x in np.split(total[index], ends)),
                                              firsts[large].tobytes()], pa.binary()),
                          "figures": pa.array([*(x.astype("<f4").tobytes() for x in np.split(figures[head], heads)),
                                               figures[large].tobytes()], pa.binary()),
@@ -296,35 +320,41 @@ def katz_scores(docs: DataFrame) -> DataFrame:
     for row in pairs.where("chunk is null").select("counts", "figures").toLocalIterator():  # 8 * parts words at most
         for word, figures in zip(array_of(bytes(row["counts"]), U64).tolist(), np.frombuffer(bytes(row["figures"])).reshape(-1, CONTEXT)):
             shared[word] = shared.get(word, 0) + figures
+    shared = {word: float(backoff_of(figures[None], factors)[0]) for word, figures in shared.items()}
     model = spark.sparkContext.broadcast((words, factors, shared))
 
+    def weigh(batches):
+        for row in rows_of(batches):
+            figures = np.frombuffer(row["figures"], "<f4").reshape(-1, CONTEXT)
+            yield {"chunk": [row["chunk"]], "part": [row["part"]], "times": [row["counts"]],
+                   "backoff": [backoff_of(figures, factors).astype("<f4").tobytes()]}
+
+    weighed = map_batches(pairs.where("chunk is not null").select("chunk", "part", "counts", "figures"), weigh,
+                          "chunk bigint,part bigint,times binary,backoff binary")
+
     def score(batches):
         words, factors, shared = model.value
-        weights = np.append(np.arange(1, DISCOUNTED + 1) * factors[1:], 1.0)
-        for batch in batches:
-            for row in batch.to_pylist():
-                counts, names = array_of(row["counts"]).astype(np.int64), array_of(row["words"], U64)
-                tokens, before, pair, first, _, _, part = pairs_of(row, counts, parts, heavy)
-                times = np.concatenate([array_of(x) for x in row["times"] or []] or [np.empty(0, U32)]).astype(np.int64)
-                begin = np.flatnonzero(np.append(True, (np.diff(first) != 0) | (np.diff(part) != 0))) if len(first) else first
-                figures = np.zeros((len(names), CONTEXT))
-                if len(first):
-                    figures[first[begin]] = np.concatenate([np.frombuffer(x, "<f4") for x in row["figures"]]).reshape(-1, CONTEXT)
-                for word in np.flatnonzero(counts > heavy):
-                    figures[word] = shared.get(int(names[word]), 0)
-                used = figures[:, :DISCOUNTED + 1] @ weights / np.maximum(1, counts)
-                backoff = np.where(counts > 0, np.maximum(1 - used, 1e-9) / np.maximum(1 - figures[:, -1], 1e-9), 1.0)
-                own = words.probability(counts)
-                seen = np.where(pair >= 0, np.append(times, 0)[pair], 0)
-                chance = np.where(seen > 0, discounted(seen, factors) / np.maximum(1, counts[before]), backoff[before] * own[tokens])
-                starts = np.cumsum(row["lengths"]) - row["lengths"]
-                add = lambda values: np.add.reduceat(values, starts)
-                floor = math.log10(words.total + words.distinct + 1)
-                yield {"doc_id": row["doc_ids"], "held_out": [bool(h) for h in row["held_out"]], "n_tokens": row["lengths"],
-                       "n_known": add((counts > 0)[tokens].astype(np.int64)), "train_tokens": [words.total] * len(starts),
-                       "base_score": add(np.log10(counts + 1.0)[tokens] - floor), "score": add(np.log10(chance))}
-
-    answered = gathered(pairs.withColumnRenamed("counts", "times"), "times", "figures")
+        for row in rows_of(batches):
+            counts, names = array_of(row["counts"]).astype(np.int64), array_of(row["words"], U64)
+            tokens, before, pair, first, _, _, part = pairs_of(row, counts, parts, heavy)
+            times = np.concatenate([from_planes(x) for x in row["times"] or []] or [np.empty(0, U32)]).astype(np.int64)
+            backoff = np.ones(len(names))
+            if len(first):
+                begin = np.flatnonzero(np.append(True, (np.diff(first) != 0) | (np.diff(part) != 0)))
+                backoff[first[begin]] = np.concatenate([np.frombuffer(x, "<f4") for x in row["backoff"]])
+            for word in np.flatnonzero(counts > heavy):
+                backoff[word] = shared.get(int(names[word]), 1.0)
+            own = words.probability(counts)
+            seen = np.where(pair >= 0, np.append(times, 0)[pair], 0)
+            chance = np.where(seen > 0, discounted(seen, factors) / np.maximum(1, counts[before]), backoff[before] * own[tokens])
+            starts = np.cumsum(row["lengths"]) - row["lengths"]
+            add = lambda values: np.add.reduceat(values, starts)
+            floor = math.log10(words.total + words.distinct + 1)
+            yield {"doc_id": row["doc_ids"], "held_out": [bool(h) for h in row["held_out"]], "n_tokens": row["lengths"],
+                   "n_known": add((counts > 0)[tokens].astype(np.int64)), "train_tokens": [words.total] * len(starts),
+                   "base_score": add(np.log10(counts + 1.0)[tokens] - floor), "score": add(np.log10(chance))}
+
+    answered = gathered(weighed, "times", "backoff")
     scores = checkpoint(map_batches(known.join(answered, "chunk", "left"), score,
                                     "doc_id bigint,held_out boolean,n_tokens bigint,n_known bigint,train_tokens bigint,"
                                     "base_score double,score double"))
