@@ -28,7 +28,8 @@ from .tokens import tokenizer_path, word_ids
 FIRST_RULE = 1 << 16  # above every id of the vocabularies in use
 BLOCK_IDS = 2_000_000
 ROUNDS, RULES_PER_ROUND, LEAST_COUNT = 8, 2000, 32
-TABLE_BITS = 21
+TABLE_BITS = 18  # pairs are counted in a table that fits a processor cache
+MIX = (np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B))
 
 
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -37,27 +38,31 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for _ in range(ROUNDS):
         if len(symbols) < 2:
             break
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        slots = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+        slots = (symbols[:-1] * MIX[0] + symbols[1:]) * MIX[1] >> np.uint32(32 - TABLE_BITS)
         counts = np.bincount(slots, minlength=1 << TABLE_BITS)
         top = np.argpartition(counts, -RULES_PER_ROUND)[-RULES_PER_ROUND:]
         top = top[counts[top] >= LEAST_COUNT]
         if not len(top):
             break
-        rule_of = np.full(1 << TABLE_BITS, -1, np.int32)
+        rule_of = np.full(1 << TABLE_BITS, -1, np.int16)
         rule_of[top] = np.arange(len(top))
         found = rule_of[slots]
         at = np.flatnonzero(found >= 0)
-        chosen = np.zeros(len(top), np.uint64)
-        chosen[found[at]] = pairs[at]  # one pair per slot; others that share the slot stay as they are
-        at = at[pairs[at] == chosen[found[at]]]
+        found = found[at]
+        # one pair per slot; others that share the slot stay as they are
+        left, right = np.zeros((2, len(top)), np.uint32)
+        left[found], right[found] = symbols[at], symbols[at + 1]
+        same = (symbols[at] == left[found]) & (symbols[at + 1] == right[found])
+        at, found = at[same], found[same]
         # of pairs that overlap, every second one is replaced
-        new = np.append(True, np.diff(at) != 1)
-        begin = np.flatnonzero(new)
-        at = at[(np.arange(len(at)) - np.repeat(begin, np.diff(np.append(begin, len(at))))) % 2 == 0]
-        symbols[at] = FIRST_RULE + len(rules) + found[at]
-        rules += [(int(pair >> np.uint64(32)), int(pair & np.uint64(0xFFFFFFFF))) for pair in chosen]
-        symbols = np.delete(symbols, at + 1)
+        begin = np.flatnonzero(np.append(True, np.diff(at) != 1))
+        use = (np.arange(len(at)) - np.repeat(begin, np.diff(np.append(begin, len(at))))) % 2 == 0
+        at, found = at[use], found[use]
+        symbols[at] = FIRST_RULE + len(rules) + found.astype(np.uint32)
+        rules += zip(left.tolist(), right.tolist())
+        keep = np.ones(len(symbols), bool)
+        keep[at + 1] = False
+        symbols = symbols[keep]
     return np.array(rules, np.uint32).reshape(-1, 2), symbols
 
 

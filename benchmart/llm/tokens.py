@@ -11,13 +11,14 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 
 import numpy as np
 from tokenizers import Tokenizer
 
 # Words remembered per Python process.
 CACHE_WORDS = 1_000_000
-SIMPLE = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
 
 def tokenizer_path(name: str) -> str:
@@ -25,11 +26,28 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class WordIds(dict):
-    """Little-endian 32-bit ids by word, a word being what follows a space, that space included."""
+class Known(dict):
+    """Little-endian 32-bit ids by word, for words after a space or words after none."""
 
-    def __init__(self, path: str):
+    def __init__(self, tokenizer: "WordIds", space: str):
         super().__init__()
+        self.tokenizer, self.space = tokenizer, space
+
+    def __missing__(self, word: str) -> bytes | None:
+        """The ids of a new word, or None if its white space could join with its neighbours'."""
+        if m := SIMPLE.fullmatch(word):
+            ids = self[m[1]] + self.tokenizer.plain[m[2]] if m[2] else self.tokenizer.letters(self.space, word)
+        else:
+            ids = self.tokenizer.ids(self.space + word) if word and word == word.strip() else None
+        if len(self) < CACHE_WORDS:
+            self[word] = ids
+        return ids
+
+
+class WordIds:
+    """Encodes texts word by word."""
+
+    def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.spaces = bool(self.ids(" "))  # whether white space has ids in this vocabulary
@@ -38,6 +56,7 @@ class WordIds(dict):
         kept = [*range(33, 127), *range(161, 173), *range(174, 256)]
         other = iter(range(256, 512))
         self.alphabet = {b: chr(b if b in kept else next(other)) for b in range(256)}
+        self.plain, self.spaced = Known(self, ""), Known(self, " ")
 
     def ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -46,26 +65,13 @@ class WordIds(dict):
         """The ids of plain Latin letters, straight from the merge table."""
         text = (space if self.spaces else "") + (word.lower() if self.lower else word)
         tokens = self.model.tokenize(text.encode().decode("latin-1").translate(self.alphabet))
-        return np.array([token.id for token in tokens], "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes | None:
-        """The ids of a new word, or None if its white space could join with its neighbours'."""
-        body = word[1:] if word[:1] == " " else word
-        if body != body.strip() or not body:
-            ids = None
-        elif m := SIMPLE.fullmatch(word):
-            ids = self[m[1] + m[2]] + self[m[3]] if m[3] else self.letters(m[1], m[2])
-        else:
-            ids = self.ids(word)
-        if len(self) < CACHE_WORDS:
-            self[word] = ids
-        return ids
+        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text as little-endian 32-bit integers."""
         first, *rest = text.split(" ")
         try:
-            return b"".join([self[first], *map(self.__getitem__, [" " + word for word in rest])])
+            return b"".join([self.plain[first], *map(self.spaced.__getitem__, rest)])
         except TypeError:  # None: white space beside a space, or an empty text
             return self.ids(text)
 
