@@ -29,7 +29,7 @@ from .word_hashes import combine, hash_words, words_of
 
 CHUNK_WORDS = 1_500_000
 # Questions that one table partition answers, about.
-PARTITION_ENTRIES = 1_500_000
+PARTITION_ENTRIES = 1_000_000
 CHUNK_BUCKETS = 64
 END = np.uint64(1)
 # Counts up to this one are discounted.
