@@ -1,18 +1,11 @@
-"""Exact grouped quantiles that stay exact and distributed when one group is huge.
+"""Exact grouped quantiles for groups of any size.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one aggregation
-buffer. That is right for ordinary groups, but one algorithm may hold a third of all
-measurements. :func:`grouped_quantiles` therefore counts the values per group first:
+Values are counted first, so a repeated value costs one row. Each group is cut into value
+ranges; running sums over the ranges, and over the values within a range, give the ranks
+that each value takes. A quantile is then the value that holds its rank. No task needs all
+values of a group.
 
-* groups of at most ``exact_limit`` values use the built-in ``percentile`` (one buffer
-  per group, partial aggregation on the map side);
-* larger groups use rank selection: a mergeable sketch (``percentile_approx``) brackets
-  each target rank, exact counts below and inside the bracket are taken with ordinary
-  aggregates, and the bracket is narrowed until it holds at most ``exact_limit`` values,
-  which are then sorted. Every pass is a partial-then-final aggregate, so no task ever
-  holds more than ``exact_limit`` values of a group.
-
-Linear quantiles interpolate at position ``p * (n - 1)`` of the sorted values (as
+Linear quantiles interpolate at position ``p * (n - 1)`` of the sorted values (as Spark's
 ``percentile`` and pandas do); lower quantiles take the value at 1-based rank
 ``ceil(p * n)`` (the lower median for p = 0.5).
 """
@@ -21,179 +14,58 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import broadcast_if_small, cached_scalar, checkpoint, plan_key
-
-# Largest number of values of one group that is aggregated in a single buffer.
-EXACT_GROUP_LIMIT = 2_000_000
-# Grid of the bracketing sketch and its accuracy.
-_GRID = 1000
-_ACCURACY = 100_000
-# Narrowing passes before the remaining brackets are sorted as they are.
-_MAX_PASSES = 8
+# Value ranges per unit of the logarithm: each spans about 0.4 % of its values' size.
+RANGES = 256
 
 
 def grouped_quantiles(df: DataFrame, keys: Sequence[str], quantiles: Mapping[str, tuple[str, float]],
-                      aggs: Sequence[Column] = (), lower: bool = False,
-                      exact_limit: int = EXACT_GROUP_LIMIT) -> DataFrame:
+                      aggs: Sequence[Column] = (), lower: bool = False) -> DataFrame:
     """One row per group of ``keys`` (NULL keys form groups) with ``aggs`` and quantiles.
 
     ``quantiles`` maps each output name to ``(value column, probability)``. NULL values
     are ignored; a group without values gets NULL quantiles. With no keys there is one
-    group.
+    group, also for an empty input.
     """
-    keys = list(keys)
-    if not keys:
-        out = grouped_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], quantiles, aggs,
-                                lower, exact_limit)
-        return out.drop("_all")
-    by_col: dict[str, list[tuple[str, float]]] = {}
-    for name, (c, p) in quantiles.items():
-        by_col.setdefault(c, []).append((name, float(p)))
-    sizes = df.groupBy(*keys).agg(*[F.count(c).alias(f"_n{i}") for i, c in enumerate(by_col)])
-    largest = cached_scalar(plan_key(sizes, "largest-group"), lambda: sizes.agg(
-        F.greatest(*[F.max(f"_n{i}") for i in range(len(by_col))], F.lit(0))).first()[0])
-    if (largest or 0) <= exact_limit:
-        return _single_buffer(df, keys, by_col, quantiles, aggs, lower)
-    return _rank_selection(df, keys, by_col, quantiles, aggs, lower, exact_limit)
-
-
-def _percentiles(value: str, probs: list[float], lower: bool) -> Column:
-    if lower:
-        return F.array(*[F.expr(f"percentile_disc({p!r}) WITHIN GROUP (ORDER BY `{value}`)")
-                         for p in probs])
-    return F.percentile(F.col(value), F.array(*[F.lit(p) for p in probs]))
-
-
-def _single_buffer(df, keys, by_col, quantiles, aggs, lower) -> DataFrame:
-    qcols = [_percentiles(c, [p for _, p in items], lower).alias(f"_q{i}")
-             for i, (c, items) in enumerate(by_col.items())]
-    out = df.groupBy(*keys).agg(*aggs, *qcols)
-    picks = {}
-    for i, (c, items) in enumerate(by_col.items()):
-        for j, (name, _) in enumerate(items):
-            picks[name] = F.col(f"_q{i}")[j].alias(name)
-    extra = [a for a in out.columns if a not in keys and not a.startswith("_q")]
-    return out.select(*keys, *extra, *[picks[n] for n in quantiles])
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, keys) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else (cond & c)
-    return cond
-
-
-def _ns_join(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
-    """Join on ``cols`` treating NULL as equal to NULL (NULL keys form groups)."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
-    cond = None
-    for c in cols:
-        e = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
-        cond = e if cond is None else cond & e
-    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in cols])
-
-
-def _in_range(v: Column, lo: str, hi: str) -> Column:
-    return (F.col(lo).isNull() | (v >= F.col(lo))) & (F.col(hi).isNull() | (v <= F.col(hi)))
-
-
-def _rank_selection(df, keys, by_col, quantiles, aggs, lower, exact_limit) -> DataFrame:
-    base = df.groupBy(*keys).agg(*aggs) if aggs else df.select(*keys).distinct()
-    out = base
-    for c, items in by_col.items():
-        sel = _select_column(df, keys, c, [n for n, _ in items], [p for _, p in items], lower, exact_limit)
-        out = out.join(sel, _null_safe_on(out, sel, keys), "left").select(
-            *[out[k] for k in keys], *[out[x] for x in out.columns if x not in keys],
-            *[sel[n] for n, _ in items])
-    extra = [a for a in base.columns if a not in keys]
-    return out.select(*keys, *extra, *list(quantiles))
-
-
-def _select_column(df, keys, value, names, probs, lower, exact_limit) -> DataFrame:
-    """Exact quantiles of one column by iterative rank bracketing (see module doc)."""
-    gk = [f"_g{i}" for i in range(len(keys))]
-    vals = df.select(*[F.col(k).alias(g) for k, g in zip(keys, gk)], F.col(value).cast("double").alias("_v")) \
-        .where(F.col("_v").isNotNull())
-    sizes = vals.groupBy(*gk).agg(F.count("*").alias("_n"))
-    targets = []
-    for name, p in zip(names, probs):
-        if lower:
-            r = F.greatest(F.ceil(F.lit(p) * F.col("_n")) - 1, F.lit(0)).cast("bigint")
-            targets.append(F.struct(F.lit(name).alias("name"), F.lit(0).alias("which"),
-                                    r.alias("rank"), F.lit(0.0).alias("pos")))
-        else:
-            h = F.lit(p) * (F.col("_n") - 1)
-            lo = F.floor(h).cast("bigint")
-            hi = F.least(lo + 1, F.col("_n") - 1).cast("bigint")
-            for which, r in ((0, lo), (1, hi)):
-                targets.append(F.struct(F.lit(name).alias("name"), F.lit(which).alias("which"),
-                                        r.alias("rank"), h.alias("pos")))
-    sk = [f"_s{i}" for i in range(len(keys))]
-    tk = sk + ["name", "which"]
-    state = checkpoint(sizes.select(*[F.col(g).alias(s_) for g, s_ in zip(gk, sk)], "_n",
-                                    F.explode(F.array(*targets)).alias("_t"))
-                       .select(*sk, "_t.*", F.lit(None).cast("double").alias("lo"),
-                               F.lit(None).cast("double").alias("hi"), F.lit(0).cast("bigint").alias("below"),
-                               F.col("_n").alias("inside")))
-
-    def on_group(frame: DataFrame) -> DataFrame:
-        cond = None
-        for g, s_ in zip(gk, sk):
-            c = F.col(g).eqNullSafe(F.col(s_))
-            cond = c if cond is None else cond & c
-        return vals.join(broadcast_if_small(frame), cond)
-
-    grid = [i / _GRID for i in range(_GRID + 1)]
-    margin = 2.0 / _GRID + 2.0 / _ACCURACY
+    group = F.struct(*[F.col(k) for k in keys] or [F.lit(0)])
+    base = df.groupBy(*keys).agg(F.count("*").alias("_rows"), *aggs).withColumn("_group", group)
+    by_column: dict[str, dict[str, float]] = {}
+    for name, (column, p) in quantiles.items():
+        by_column.setdefault(column, {})[name] = float(p)
+    for column, wanted in by_column.items():
+        base = base.join(_quantiles_of(df.select(group.alias("_group"), F.col(column).cast("double").alias("_v")),
+                                       wanted, lower), "_group", "left")
+    others = [c for c in base.columns if c not in (*keys, "_group", "_rows", *quantiles)]
+    return base.select(*keys, *others, *quantiles)
+
+
+def _quantiles_of(values: DataFrame, wanted: Mapping[str, float], lower: bool) -> DataFrame:
+    """Quantiles by ``_group`` of the values ``_v``."""
     v = F.col("_v")
-    done = None
-    for _ in range(_MAX_PASSES):
-        if (state.agg(F.max("inside")).first()[0] or 0) <= exact_limit:
-            break
-        small = state.where(F.col("inside") <= exact_limit)
-        done = small if done is None else done.unionByName(small)
-        state = state.where(F.col("inside") > exact_limit)
-        sketch = (on_group(state).where(_in_range(v, "lo", "hi")).groupBy(*tk)
-                  .agg(F.percentile_approx("_v", grid, _ACCURACY).alias("_grid")))
-        rel = (F.col("rank") - F.col("below")) / F.col("inside")
-        lo_i = F.greatest(F.floor((rel - margin) * _GRID), F.lit(0)).cast("int")
-        hi_i = F.least(F.ceil((rel + margin) * _GRID), F.lit(_GRID)).cast("int")
-        cand = checkpoint(_ns_join(state, sketch, tk).select(
-            *tk, "rank", "pos", "below", "inside", F.col("lo").alias("old_lo"), F.col("hi").alias("old_hi"),
-            F.element_at("_grid", lo_i + 1).alias("lo"), F.element_at("_grid", hi_i + 1).alias("hi")))
-        counts = (on_group(cand).where(_in_range(v, "old_lo", "old_hi")).groupBy(*tk)
-                  .agg(F.count_if(v < F.col("lo")).alias("_below"),
-                       F.count_if((v >= F.col("lo")) & (v <= F.col("hi"))).alias("_inside")))
-        nxt = _ns_join(cand, counts, tk)
-        below_new = F.col("below") + F.col("_below")
-        ok = (below_new <= F.col("rank")) & (F.col("rank") < below_new + F.col("_inside"))
-        state = checkpoint(nxt.select(
-            *tk, "rank", "pos",
-            F.when(ok, F.col("lo")).otherwise(F.col("old_lo")).alias("lo"),
-            F.when(ok, F.col("hi")).otherwise(F.col("old_hi")).alias("hi"),
-            F.when(ok, below_new).otherwise(F.col("below")).alias("below"),
-            F.when(ok, F.col("_inside")).otherwise(F.col("inside")).alias("inside")))
-    if done is not None:
-        state = state.unionByName(done)
-    picked = (on_group(state).where(_in_range(v, "lo", "hi"))
-              .groupBy(*tk, "rank", "pos", "below")
-              .agg(F.sort_array(F.collect_list("_v")).alias("_sorted"))
-              .select(*tk, "pos",
-                      F.element_at("_sorted", (F.col("rank") - F.col("below") + 1).cast("int")).alias("_x")))
-    per_q = (picked.groupBy(*sk, "name")
-             .agg(F.max(F.when(F.col("which") == 0, F.col("_x"))).alias("_x0"),
-                  F.max(F.when(F.col("which") == 1, F.col("_x"))).alias("_x1"),
-                  F.first("pos").alias("pos")))
-    if lower:
-        qv = F.col("_x0")
-    else:
-        # the interpolation of Spark's percentile: (hi - pos) * x0 + (pos - lo) * x1
-        lo_pos = F.floor("pos")
-        qv = F.when((F.col("pos") == lo_pos) | F.col("_x1").isNull(), F.col("_x0")).otherwise(
-            (lo_pos + 1 - F.col("pos")) * F.col("_x0") + (F.col("pos") - lo_pos) * F.col("_x1"))
-    wide = per_q.groupBy(*sk).pivot("name", names).agg(F.first(qv))
-    return wide.select(*[F.col(s_).alias(k) for s_, k in zip(sk, keys)], *names)
+    value_range = (F.signum(v) * F.floor(F.log1p(F.abs(v)) * RANGES)).cast("bigint")
+    counts = (values.where(v.isNotNull()).groupBy("_group", "_v").count()
+              .withColumn("_range", F.when(F.isnan(v), F.lit((1 << 63) - 1)).otherwise(value_range)))
+    in_group = Window.partitionBy("_group")
+    ranges = (counts.groupBy("_group", "_range").agg(F.sum("count").alias("_inside"))
+              .select("_group", "_range", F.sum("_inside").over(in_group).alias("_n"),
+                      (F.sum("_inside").over(in_group.orderBy("_range")) - F.col("_inside")).alias("_below")))
+    in_range = Window.partitionBy("_group", "_range").orderBy("_v")
+    ranked = (counts.withColumn("_end", F.sum("count").over(in_range)).join(ranges, ["_group", "_range"])
+              .withColumn("_end", F.col("_end") + F.col("_below")))
+    n = F.col("_n")
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("count")), v))
+
+    def quantile(p: float) -> Column:
+        if lower:
+            return at(F.greatest(F.ceil(F.lit(p) * n) - 1, F.lit(0)))
+        position = F.lit(p) * (n - 1)
+        first = F.floor(position)
+        part = F.max(position - first)
+        low, high = at(first), at(first + 1)
+        return F.when((part == 0) | high.isNull(), low).otherwise((1 - part) * low + part * high)
+
+    return ranked.groupBy("_group").agg(*[quantile(p).alias(name) for name, p in wanted.items()])

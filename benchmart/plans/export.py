@@ -46,20 +46,25 @@ def export_star(spark: SparkSession, tables: dict[str, DataFrame], directory: st
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Write ``df`` as CSV with a header line; NULL becomes an empty field.
+    """Write ``df`` as CSV with a header line; NULL becomes an empty field, empty text a quoted one.
+
+    Spaces stay, and quotes within a value are doubled, as other CSV readers expect.
 
     By default every task writes its own part file (each with its header), so the export
     scales with the table; ``single_file`` gathers small tables into one file.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").option("header", True).option("nullValue", "").csv(path)
+    (out.write.mode("errorifexists").options(header=True, nullValue="", emptyValue='""', escape='"',
+                                             ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+     .csv(path))
     return path
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read an exported CSV back as text columns."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return spark.read.option("header", True).schema(schema).csv(path)
+    return (spark.read.options(header=True, multiLine=True, escape='"', nullValue="\u0000", emptyValue="")
+            .schema(schema).csv(path))
 
 
 EXPORT_STAR_SQL = "\nUNION ALL\n".join(

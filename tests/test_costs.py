@@ -37,6 +37,13 @@ def test_worked_costs(spark, period, azure):
     assert math.isclose(hours["Azure"], 793.650794, abs_tol=1e-6)
 
 
+@pytest.mark.parametrize("period", ["post_free", "free"])
+def test_unknown_latency_costs_an_unknown_sum(spark, period):
+    demand, prov = priced(spark, book(spark, []), mean_ms=None, period=period)
+    rows = costs.vps_cost(demand, prov, period).collect()
+    assert all(r.cost_mean_usd is None and r.cost_p95_usd is None and not r.is_missing_price for r in rows)
+
+
 def test_unparsable_or_null_body_gives_defaults(spark):
     for bodies in ([None], ["{not json"], ["[1, 2]"]):
         rows = book(spark, bodies).collect()

@@ -33,15 +33,13 @@ def test_export_star_round_trip(spark):
 
 def test_csv_round_trip(spark):
     # made-up rows with awkward text for the test
-    rows = [("A,B", "sign", 1.5, None, 'say "hi"'), ("multi\nline", "verify", None, "L1", "Local")]
+    rows = [("A,B", "sign", 1.5, None, 'say "hi"'), ("multi\nline", "verify", None, "L1", "Local "), ("", " x", 2.0, "", "")]
     df = spark.createDataFrame(rows, "library string, operation string, response_ms double, "
                                      "security_level string, environment string")
     path = tempfile.mkdtemp(prefix="benchmart-test-csv-") + "/out.csv"
     export.export_csv(df, path, single_file=True)
-    back = export.read_csv_text(spark, path, df.columns)
-    got = sorted(tuple(r) for r in spark.read.option("header", True).option("multiLine", True)
-                 .schema(back.schema).csv(path).collect())
-    assert got == sorted([("A,B", "sign", "1.5", None, 'say "hi"'), ("multi\nline", "verify", None, "L1", "Local")])
+    back = {tuple(r) for r in export.read_csv_text(spark, path, df.columns).collect()}
+    assert back == {(a, b, None if c is None else str(c), d, e) for a, b, c, d, e in rows}
 
 
 @pytest.fixture(scope="module")

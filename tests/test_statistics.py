@@ -1,4 +1,4 @@
-"""Worked statistics, and the exact quantiles of huge groups against the single-buffer path."""
+"""Worked statistics, and exact quantiles against those of Spark's own aggregates."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from benchmart.operators.extended import latency_percentiles
+from benchmart.operators.kpis import default_latency_range
 from benchmart.operators.panels import latency_distribution
 from benchmart.operators.quantiles import grouped_quantiles
 from benchmart.operators.warehouse import lower_median_by_algorithm
@@ -41,13 +42,13 @@ def _rows(df, names):
     return {r["g"]: tuple(r[n] for n in names) for r in df.collect()}
 
 
-def test_rank_selection_matches_single_buffer(spark):
+def test_quantiles_match_percentile(spark):
     rnd = random.Random(7)
     rows = [("hot", rnd.choice([rnd.random(), float(rnd.randint(0, 20))])) for _ in range(5000)]
     rows += [("cold", rnd.gauss(5, 2)) for _ in range(300)] + [(None, 1.0), (None, 3.0), ("empty", None)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
-    fast = grouped_quantiles(df, ["g"], Q, aggs=[F.count("v").alias("n")])
-    slow = grouped_quantiles(df, ["g"], Q, aggs=[F.count("v").alias("n")], exact_limit=200)
+    fast = df.groupBy("g").agg(F.count("v").alias("n"), *[F.percentile("v", p).alias(q) for q, (_, p) in Q.items()])
+    slow = grouped_quantiles(df, ["g"], Q, aggs=[F.count("v").alias("n")])
     names = ["n", *Q]
     a, b = _rows(fast, names), _rows(slow, names)
     assert a.keys() == b.keys()
@@ -56,11 +57,20 @@ def test_rank_selection_matches_single_buffer(spark):
             assert (x is None and y is None) or math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-12), (k, a[k], b[k])
 
 
-def test_rank_selection_lower_mode(spark):
+def test_equal_values_and_no_rows(spark):
+    same = spark.range(3000).select(F.lit("a").alias("g"), F.lit(4.0).alias("v"))
+    assert grouped_quantiles(same, ["g"], Q).first()[1:] == (4.0,) * 5
+    assert [tuple(r) for r in grouped_quantiles(same.limit(0), [], {"m": ("v", 0.5)}).collect()] == [(None,)]
+    assert grouped_quantiles(same.limit(0), ["g"], Q).count() == 0
+    none = default_latency_range(spark.createDataFrame([], "response_ms double"))
+    assert [tuple(r) for r in none.collect()] == [(0.0, 1000.0)]
+
+
+def test_quantiles_lower_mode(spark):
     rnd = random.Random(3)
     df = spark.createDataFrame([("a", float(rnd.randint(0, 50))) for _ in range(3001)], "g string, v double")
     fast = grouped_quantiles(df, ["g"], {"m": ("v", 0.5)}, lower=True).first()["m"]
-    slow = grouped_quantiles(df, ["g"], {"m": ("v", 0.5)}, lower=True, exact_limit=100).first()["m"]
+    slow = grouped_quantiles(df, ["g"], {"m": ("v", 0.5)}, lower=True).first()["m"]
     values = sorted(r.v for r in df.collect())
     assert fast == slow == values[(len(values) + 1) // 2 - 1]
 
@@ -70,7 +80,7 @@ def test_rank_selection_lower_mode(spark):
        st.sampled_from([0.0, 0.1, 0.5, 0.95, 0.99, 1.0]))
 def test_quantile_property(spark, values, p):
     df = spark.createDataFrame([("x", v) for v in values], "g string, v double")
-    got = grouped_quantiles(df, ["g"], {"q": ("v", p)}, exact_limit=20).first()["q"]
+    got = grouped_quantiles(df, ["g"], {"q": ("v", p)}).first()["q"]
     s = sorted(values)
     h = p * (len(s) - 1)
     lo = math.floor(h)
