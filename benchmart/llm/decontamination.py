@@ -170,10 +170,13 @@ def is_contaminated():
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that :func:`is_contaminated` marks; all columns stay.
 
-    Documents with a null id are kept unless another one without an id is contaminated.
+    The verdict depends on the text alone, so documents are matched by a hash of it: null and
+    repeated ids neither keep a contaminated text nor drop a clean one.
     """
-    bad = find_benchmark_matches(docs, benchmark).where(is_contaminated()).select("doc_id").distinct()
-    return docs.join(bad.withColumnRenamed("doc_id", "bad_id"), F.col("doc_id").eqNullSafe(F.col("bad_id")), "left_anti")
+    key = F.xxhash64("text")
+    bad = (find_benchmark_matches(docs.select(key.alias("doc_id"), "text"), benchmark)
+           .where(is_contaminated()).select(F.col("doc_id").alias("bad_text")).distinct())
+    return docs.join(bad, key == F.col("bad_text"), "left_anti")
 
 
 def benchmark_matches_job(spark: SparkSession, root: str) -> DataFrame:

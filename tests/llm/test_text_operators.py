@@ -244,3 +244,12 @@ def test_pipeline_keeps_clean_documents(spark, small_root):
     docs = spark.read.parquet(os.path.join(small_root, "documents.parquet"))
     packed = corpus_pipeline.run(spark, small_root)
     assert 0.7 * docs.count() < packed.select("doc_id").distinct().count() <= docs.count()
+
+
+def test_decontamination_judges_each_text_for_itself(spark):
+    passage, clean = sentence(40, 20), sentence(41, 60)
+    docs = spark.createDataFrame([(1, passage), (1, clean), (None, passage), (None, clean), (2, None)],
+                                 "doc_id long, text string")
+    kept = decontamination.decontaminate(docs, spark.createDataFrame([("q", passage)], "item_id string, text string"))
+    assert sorted(map(repr, kept.collect())) == sorted(
+        [f"Row(doc_id={n}, text={t!r})" for n, t in ((1, clean), (None, clean), (2, None))])
