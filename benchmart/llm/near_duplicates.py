@@ -12,11 +12,13 @@ is confirmed on the full sets.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import broadcast_if_small, checkpoint
+from ..session import broadcast_if_small, checkpoint, materialize, release
 from .batches import map_batches, read_table, texts_of
 from .components import connected_components
 from .word_hashes import hash_words, shingles, words_of
@@ -48,31 +50,52 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
 
 
 def candidates(distinct: DataFrame) -> DataFrame:
-    """Pairs (a, b, equal) that share a node of some tree and at least ``LEAST_EQUAL`` tokens."""
+    """Pairs (a, b, equal) that share a node of some tree and at least ``LEAST_EQUAL`` tokens.
+
+    A node can lie across two tasks. Each task therefore also returns the rows at its ends,
+    and the rows that meet at a seam between two tasks are compared in a second pass.
+    """
     # tree n takes the tokens in steps of its own, starting with token n
     steps = (1, 5, 7, 11, 13, 17, 19, 23)
     paths = [F.concat(F.lit(bytes([tree])), *(F.expr(f"substring(tokens, {(tree + k * step) % TOKENS * 4 + 1}, 4)")
                                               for k in range(TOKENS))) for tree, step in zip(range(TREES), steps)]
-    rows = distinct.select(F.col("doc_id"), F.explode(F.array(*paths)).alias("path"))
+    rows = distinct.select(F.lit(0).cast("bigint").alias("seam"), "doc_id", F.explode(F.array(*paths)).alias("path"))
     ordered = rows.repartitionByRange("path", "doc_id").sortWithinPartitions("path", "doc_id")
-
-    def compare(batches):
-        carried = None
-        for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
-            path = np.frombuffer(b"".join(batch.column("path").to_pylist()), np.uint8).reshape(len(ids), -1)
-            tree, path = path[:, 0], np.ascontiguousarray(path[:, 1:]).view("<u4")
-            if carried:  # the end of the last batch, so that no node is cut between batches
-                ids, tree, path = (np.concatenate(x) for x in zip(carried, (ids, tree, path)))
-            pairs = node_pairs(tree, path)
-            equal = (path[pairs[:, 0]] == path[pairs[:, 1]]).sum(1)
-            keep = equal >= LEAST_EQUAL
-            a, b = ids[pairs[keep, 0]], ids[pairs[keep, 1]]
-            yield {"a": np.minimum(a, b), "b": np.maximum(a, b), "equal": equal[keep]}
-            carried = tuple(x[-SMALL_NODE:] for x in (ids, tree, path))
-
-    return map_batches(ordered, compare, "a bigint,b bigint,equal bigint").groupBy("a", "b").agg(
-        F.max("equal").alias("equal"))
+    schema = "a bigint,b bigint,equal bigint,seam bigint,path binary"
+    within = materialize(map_batches(ordered, compare_nodes, schema), "node-pairs")
+    ends = within.where("path is not null").select("seam", F.col("a").alias("doc_id"), "path")
+    across = map_batches(ends.repartition("seam").sortWithinPartitions("seam", "path", "doc_id"), compare_nodes, schema)
+    pairs = checkpoint(within.unionByName(across).where("b is not null").groupBy("a", "b").agg(
+        F.max("equal").alias("equal")))
+    release(within)
+    return pairs
+
+
+def compare_nodes(batches):
+    """Candidate pairs of sorted rows (seam, doc_id, path), then the rows at both ends with the seams they touch."""
+    first = last = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = (batch.column("doc_id").to_numpy(), batch.column("seam").to_numpy(),
+                np.frombuffer(b"".join(batch.column("path").to_pylist()), np.uint8).reshape(len(batch), -1))
+        if last:  # the end of the last batch, so that no node is cut between batches
+            rows = tuple(np.concatenate(x) for x in zip(last, rows))
+        ids, seam, path = rows
+        tokens = np.ascontiguousarray(path[:, 1:]).view("<u4")
+        pairs = node_pairs(seam * 256 + path[:, 0], tokens)
+        equal = (tokens[pairs[:, 0]] == tokens[pairs[:, 1]]).sum(1)
+        keep = equal >= LEAST_EQUAL
+        a, b = ids[pairs[keep, 0]], ids[pairs[keep, 1]]
+        yield {"a": np.minimum(a, b), "b": np.maximum(a, b), "equal": equal[keep],
+               "seam": pa.nulls(len(a), pa.int64()), "path": pa.nulls(len(a), pa.binary())}
+        first = first or tuple(x[:SMALL_NODE] for x in rows)
+        last = tuple(x[-SMALL_NODE:] for x in rows)
+    task = TaskContext.get().partitionId()
+    for seam, end in ((task, first), (task + 1, last)) if last else ():
+        count = len(end[0])
+        yield {"a": end[0], "b": pa.nulls(count, pa.int64()), "equal": pa.nulls(count, pa.int64()),
+               "seam": np.full(count, seam), "path": [path.tobytes() for path in end[2]]}
 
 
 def node_pairs(tree: np.ndarray, path: np.ndarray) -> np.ndarray:
@@ -145,7 +168,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     groups = signed.where("key is not null and doc_id is not null").groupBy("key").agg(
         F.min("doc_id").alias("first_id"), F.first("tokens").alias("tokens"))
     groups = checkpoint(groups)
-    pairs = checkpoint(candidates(groups.select(F.col("first_id").alias("doc_id"), "tokens")))
+    pairs = candidates(groups.select(F.col("first_id").alias("doc_id"), "tokens"))
     best = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("other"), "equal"),
                                           F.struct(F.col("b").alias("id"), F.col("a").alias("other"), "equal")))
                         .alias("p")).groupBy("p.id").agg(F.max_by("p.other", F.struct("p.equal", -F.col("p.other"))).alias("other"))
