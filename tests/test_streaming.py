@@ -38,12 +38,30 @@ def test_ingest_resumes_and_counts_redeliveries_once(spark):
     for i, rows in enumerate([c, redelivered], start=2):
         spark.createDataFrame(rows, RAW_ROWS).coalesce(1).write.parquet(f"{base}/landing/{i:03d}")
     ingest_raw_stream(spark, *args).awaitTermination()
-    got = sorted((r.source_file, r.row_index, r.response_ms) for r in read_ingested(spark, f"{base}/out").collect())
+    got = sorted((r.source_file, r.row_index, r.response_ms) for r in read_ingested(spark, f"{base}/out", f"{base}/files").collect())
     assert got == [("a.xlsx", i, 1.5) for i in range(2, 6)] + [("c.xlsx", 3, None)]
     skipped = spark.read.parquet(f"{base}/out/_skipped").select("path").distinct().collect()
     assert [r.path for r in skipped] == ["b.xlsx"]
 
 
+def test_ingest_takes_workbooks_in_pieces_and_listed_late(spark):
+    base = tempfile.mkdtemp(prefix="benchmart-test-pieces-")
+    t = dt.datetime(2026, 1, 1)
+    listing = [("a.xlsx", "raw", t, t, 1, ["Dados Brutos"]), ("b.xlsx", "raw", t, t, 1, ["Dados Brutos"])]
+    spark.createDataFrame(listing[:1], FILES).write.parquet(f"{base}/files")
+    place = next(i for i, f in enumerate(RAW_ROWS.fields) if f.name == "tipo_cripto")
+    typed = list(raw_row("a.xlsx", 3, "ML-KEM-512", "encap", "2"))
+    typed[place] = "Hybrid"
+    pieces = [[raw_row("a.xlsx", 2, "ML-KEM-512", "encap", "1"), raw_row("b.xlsx", 2, "ML-KEM-512", "encap", "3")],
+              [tuple(typed)]]
+    for i, rows in enumerate(pieces):
+        spark.createDataFrame(rows, RAW_ROWS).coalesce(1).write.parquet(f"{base}/landing/{i:03d}")
+        ingest_raw_stream(spark, f"{base}/landing/*", f"{base}/files", f"{base}/out", f"{base}/ckpt").awaitTermination()
+    spark.createDataFrame(listing[1:], FILES).write.mode("append").parquet(f"{base}/files")
+    got = {(r.source_file, r.row_index): r.crypto_type for r in read_ingested(spark, f"{base}/out", f"{base}/files").collect()}
+    assert got == {("a.xlsx", 2): None, ("a.xlsx", 3): "hybrid", ("b.xlsx", 2): "pqc"}
+
+
 def test_run_status_stream_equals_batch_summary(spark):
     base = tempfile.mkdtemp(prefix="benchmart-test-status-")
     t0 = dt.datetime(2026, 3, 1, 8, 0, 0)
