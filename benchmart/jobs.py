@@ -399,7 +399,9 @@ def _dims(t: Tables) -> dict[str, DataFrame]:
 
 
 def scan_raw_workbooks_job(spark: SparkSession, root: str) -> DataFrame:
-    """Raw measurement rows of qualifying workbooks, as text."""
+    """Raw measurement rows of qualifying workbooks, as text; workbooks lacking the sheet are recorded."""
+    listing = Tables(spark, root).table("bench_files")
+    Warehouse(spark, new_run_dir(spark, "scan")).write("skipped_files", workbooks.skipped_raw_files(listing))
     return _raw(spark, root).select(*workbooks.RAW_TEXT_COLUMNS)
 
 

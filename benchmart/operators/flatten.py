@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..schemas import FLAT_COLUMNS
-
 
 def star_flatten_inner(fact: DataFrame, dim_algorithm: DataFrame, dim_operation: DataFrame,
                        dim_hardware: DataFrame, keep_key: bool = True) -> DataFrame:
@@ -45,11 +43,6 @@ def star_flatten_inner(fact: DataFrame, dim_algorithm: DataFrame, dim_operation:
     return j.select(*cols)
 
 
-def flat_only(df: DataFrame) -> DataFrame:
-    """The flat columns in their standard order."""
-    return df.select(*FLAT_COLUMNS)
-
-
 # The flat table in DuckDB SQL over views named after the star tables.
 STAR_FLATTEN_INNER_SQL = """
 SELECT f.sk_benchmark,

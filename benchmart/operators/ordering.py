@@ -22,21 +22,6 @@ from ..session import checkpoint
 SHEET_MAX_ROWS = 1_048_576
 
 
-def dense_row_number(df: DataFrame, order: Sequence[str], name: str = "row_number",
-                     start: int = 1) -> DataFrame:
-    """Add ``name`` = start + the number of rows before each row in ``order`` (ascending)."""
-    order = list(order)
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = checkpoint(ranged.withColumns({"_pid": F.spark_partition_id(),
-                                            "_mid": F.monotonically_increasing_id()}))
-    parts = tagged.groupBy("_pid").agg(F.count("*").alias("_cnt"), F.min("_mid").alias("_first"))
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.select("_pid", "_first", F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_before"))
-    out = tagged.join(F.broadcast(offsets), "_pid")
-    return out.withColumn(name, (F.col("_before") + (F.col("_mid") - F.col("_first")) + start).cast("bigint")) \
-        .drop("_pid", "_mid", "_first", "_before")
-
-
 def number_in_file_order(df: DataFrame, file_col: str = "source_file", index_col: str = "row_index",
                          name: str = "row_number", start: int = 1, bucket_rows: int = SHEET_MAX_ROWS) -> DataFrame:
     """Dense numbers in (file, row index) order, deterministic and skew-safe.

@@ -163,15 +163,6 @@ def fact_measures(raw: DataFrame) -> DataFrame:
     return raw.select(*LINEAGE, *[typed.alias(name) for name, _, typed in measure_columns(raw)])
 
 
-def out_of_range(raw: DataFrame):
-    """True when any measure parses as a number but does not fit its fact type."""
-    cond = None
-    for _, parsed, typed in measure_columns(raw):
-        c = parsed.isNotNull() & typed.isNull()
-        cond = c if cond is None else (cond | c)
-    return cond
-
-
 # ---- reference SQL -------------------------------------------------------------------
 
 CANONICAL_SELECT_SQL = """

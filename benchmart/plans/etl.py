@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+import warnings
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -177,8 +178,10 @@ def run_etl(spark: SparkSession, wh: Warehouse, raw_rows: DataFrame, files: Data
     session_id = uuid.uuid4().hex
     stages: list[tuple] = []
 
-    def stage(name, status, n, started, t0):
-        stages.append((session_id, name, status, n, round(time.time() - t0, 3), started, _now()))
+    def stage(name, status, n, started, t0=None):
+        # stages without work of their own have no duration
+        took = None if t0 is None else round(time.time() - t0, 3)
+        stages.append((session_id, name, status, n, took, started, _now()))
 
     try:
         t0, s0 = time.time(), _now()
@@ -198,8 +201,7 @@ def run_etl(spark: SparkSession, wh: Warehouse, raw_rows: DataFrame, files: Data
         got = seen.get
         n_read, n_rej = int(got["rows"]), int(got["rejected"])
         stage("extract", "ok", n_read, s0, t0)
-        t1, s1 = time.time(), _now()
-        stage("lookup", "ok", n_read - n_rej, s1, t1)
+        stage("lookup", "ok", n_read - n_rej, s0)  # keys are resolved in the same pass
         t2, s2 = time.time(), _now()
         facts = accepted_facts(classified)
         loaded = Observation("loaded")
@@ -215,11 +217,11 @@ def run_etl(spark: SparkSession, wh: Warehouse, raw_rows: DataFrame, files: Data
             wh.promote(staging, "fact_benchmark")
             stage("load", "ok", n_loaded, s3, t3)
             status, msg = "ok", f"{n_loaded} facts loaded, {n_rej} rows rejected"
-        stage("report", "ok", n_loaded, _now(), time.time())
+        stage("report", "ok", n_loaded, _now())
         release(classified)
         result = EtlResult(status, n_loaded, msg, session_id, n_read, n_rej, stages)
     except Exception as exc:  # a failed load is reported, not raised
-        stage("report", "error", None, _now(), time.time())
+        stage("report", "error", None, _now())
         result = EtlResult("error", 0, f"{type(exc).__name__}: {exc}", session_id, stages=stages)
     try:
         wh.append("etl_log", spark.createDataFrame(result.stages, ETL_LOG))
@@ -228,11 +230,6 @@ def run_etl(spark: SparkSession, wh: Warehouse, raw_rows: DataFrame, files: Data
     return result
 
 
-def etl_status_frame(spark: SparkSession, result: EtlResult) -> DataFrame:
-    return spark.createDataFrame([(result.status, result.rows_loaded, result.message, result.session_id)],
-                                 "status string, rows_loaded bigint, message string, session_id string")
-
-
 def fact_table_has_rows(spark: SparkSession, path: str | None) -> bool:
     if path is None:
         return False
@@ -246,13 +243,16 @@ def bootstrap_if_empty(spark: SparkSession, wh: Warehouse, current_fact_path: st
                        raw_rows: DataFrame, files: DataFrame,
                        current_dims: dict[str, DataFrame] | None = None) -> DataFrame:
     """Run the full load only if the current fact table is missing, unreadable or empty
-    and a raw workbook with the measurement sheet exists; return the facts afterwards."""
+    and a raw workbook with the measurement sheet exists; return the facts afterwards.
+    A failed load gives a warning with its message."""
     if fact_table_has_rows(spark, current_fact_path):
         return spark.read.parquet(current_fact_path)
     if wh.exists("fact_benchmark") and fact_table_has_rows(spark, wh.path("fact_benchmark")):
         return wh.read("fact_benchmark")
     if raw_workbook_files(files).limit(1).count() > 0:
-        run_etl(spark, wh, raw_rows, files, current_dims)
+        result = run_etl(spark, wh, raw_rows, files, current_dims)
+        if result.status != "ok":
+            warnings.warn(f"the start-up load failed: {result.message}", RuntimeWarning, stacklevel=2)
         if wh.exists("fact_benchmark"):
             return wh.read("fact_benchmark")
     return spark.createDataFrame([], FACT_BENCHMARK)

@@ -155,3 +155,10 @@ def test_upserted_dimensions_resolve_every_named_row(spark, tables):
     before = etl.run_etl(spark, new_warehouse(spark), tables.table("bench_raw"), tables.table("bench_files"),
                          dims_of(tables))
     assert res.rows_loaded >= before.rows_loaded
+
+
+def test_failed_start_up_load_gives_a_warning(spark, tables):
+    broken = tables.table("bench_raw").drop("source_file")
+    with pytest.warns(RuntimeWarning, match="start-up load failed"):
+        assert etl.bootstrap_if_empty(spark, new_warehouse(spark), None, broken, tables.table("bench_files"),
+                                      dims_of(tables)).count() == 0
