@@ -190,7 +190,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group; all columns stay."""
+    """``docs`` with one document of each near-duplicate group; all columns stay.
+
+    Rows that share a doc_id count as one document: they are kept or dropped together.
+    """
     dropped = near_duplicates(docs, words, percent).where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
     return docs.join(dropped, docs["doc_id"] == F.col("dropped_id"), "left_anti")
 
