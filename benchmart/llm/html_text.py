@@ -2,8 +2,8 @@
 
 Every page is read as a sequence of tokens: the containers it opens and the text blocks in
 them. Tokens that occur equally often on the same pages of a host have equal occurrence
-vectors and form a class. A vector is summed up in one number (a sum of page hashes times
-occurrences), so classes come from a plain aggregation however many pages a host has. The
+vectors and form a class. A vector is summed up in one number (the pages and occurrences,
+hashed and combined), so classes come from a plain aggregation however many pages a host has. The
 classes that hold every page nest into the host's template; what fills its slots is
 content. A block is kept if it lies in a content slot and is not template text itself.
 """
@@ -17,7 +17,7 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import broadcast_if_small, checkpoint
+from ..session import broadcast_if_small, checkpoint, materialize
 from .batches import map_batches, read_table, texts_of
 
 MARKUP = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[|\]\]>|<[!?][^>]*>|<(/?)([A-Za-z][A-Za-z0-9:-]*)"
@@ -36,6 +36,8 @@ ASIDE_WORDS = frozenset("ad ads advert adverts advertisement banner banners brea
                         "subscribe subscription toolbar widget".split())
 # A host needs so many pages before its repeated blocks count as template text.
 TEMPLATE_PAGES = 4
+# Hosts whose templates (a few hundred hashes each) are broadcast at most.
+TEMPLATES_BROADCAST = 20_000
 
 
 def containers(tag: str, attributes: str) -> tuple[str, bool]:
@@ -94,13 +96,11 @@ def blocks_of(page: str) -> list[tuple[str, bool, bool, str]]:
     return found
 
 
-def tokens_of(page: str) -> Counter:
-    """Occurrences of the page's template candidates: containers and whole blocks outside main parts."""
+def template_tokens(found: list[tuple[str, bool, bool, str]]) -> Counter:
+    """Occurrences of a page's template candidates: containers and whole blocks outside main parts."""
     count: Counter = Counter()
-    for name, aside, main, block in blocks_of(page):
-        if main:
-            count["<main>"] = 1
-        elif not aside:
+    for name, aside, main, block in found:
+        if not main and not aside:
             count[f"<{name}>"] += 1
             count[block] += 1
     return count
@@ -111,41 +111,50 @@ def host_of(url):
     return F.lower(F.coalesce(F.regexp_extract(F.col(url), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]+)", 1), F.lit("")))
 
 
-def deduce_templates(pages: DataFrame) -> DataFrame:
-    """Per host: pages, whether every page has a main part, and the hashes of its template text.
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Read every page of (page_id, url, host, html) once.
 
-    Takes (host, html). Equal pages count once, so a text is no template only because its
-    page was delivered several times.
+    Returns page_id, url, host, page (a hash of the html), in_main (whether the page marks its
+    main part), blocks (texts outside asides, of the main part if there is one), and tokens and
+    counts (hashes and occurrences of its template candidates).
     """
 
-    def count(batches):
+    def parse(batches):
         for batch in batches:
-            hosts, tokens, hashes, counts = [], [], [], []
-            for host, page, number in zip(batch.column("host").to_pylist(), texts_of(batch, "html"),
-                                          batch.column("page").to_pylist()):
-                for token, n in {**tokens_of(page), "": 1}.items():
-                    hosts.append(host)
-                    tokens.append(token)
-                    hashes.append(number * n % (1 << 40))
-                    counts.append(n)
-            yield {"host": hosts, "token": tokens, "vector": hashes, "n": counts}
-
-    distinct = pages.select("host", "html", F.pmod(F.xxhash64("html"), F.lit(1 << 40)).alias("page"))
-    tokens = map_batches(distinct, count, "host string,token string,vector bigint,n bigint")
-    # one row per (host, token, page), whatever the number of copies of the page
-    once = tokens.groupBy("host", F.xxhash64("token").alias("key"), "vector").agg(
-        F.first("n").alias("n"), F.max(F.col("token") == "<main>").alias("main"), F.max(F.col("token") == "").alias("page"))
-    vectors = once.groupBy("host", "key").agg(
-        F.sum("vector").alias("vector"), F.count("*").alias("pages"), F.max("main").alias("main"),
-        F.max("page").alias("page"))
-    sizes = vectors.where("page").select("host", F.col("pages").alias("host_pages"), F.col("vector").alias("all_pages"))
-    # a class that holds every page once has the vector of the page token itself
-    classes = vectors.where("not page").join(sizes, "host").where("vector = all_pages")
-    return sizes.join(classes.groupBy("host").agg(
-        F.max("main").alias("has_main"),
-        F.collect_set(F.when(~F.col("main"), F.col("key"))).alias("template")), "host", "left").select(
-            "host", F.coalesce("has_main", F.lit(False)).alias("has_main"),
-            F.when(F.col("host_pages") >= TEMPLATE_PAGES, F.col("template")).alias("template"))
+            in_main, blocks, tokens, counts = [], [], [], []
+            for page in texts_of(batch, "html"):
+                found = blocks_of(page)
+                kept = [(main, block) for _, aside, main, block in found if not aside]
+                in_main.append(any(main for main, _ in kept))
+                blocks.append([block for main, block in kept if main or not in_main[-1]])
+                occurrences = template_tokens(found)
+                tokens.append(list(occurrences))
+                counts.append(list(occurrences.values()))
+            yield {**{name: batch.column(name) for name in ("page_id", "url", "host", "page")},
+                   "in_main": in_main, "blocks": blocks, "tokens": tokens, "counts": counts}
+
+    parsed = map_batches(pages.select("page_id", "url", "host", F.xxhash64("html").alias("page"), "html"), parse,
+                         "page_id bigint,url string,host string,page bigint,in_main boolean,blocks array<string>,"
+                         "tokens array<string>,counts array<bigint>")
+    return parsed.withColumn("tokens", F.transform("tokens", lambda token: F.xxhash64(token)))
+
+
+def deduce_templates(parsed: DataFrame) -> DataFrame:
+    """The hashes of each host's template text, for hosts of ``TEMPLATE_PAGES`` pages or more.
+
+    Takes rows of :func:`parse_pages`. Equal pages count once, so a text is no template only
+    because its page was delivered several times.
+    """
+    # null stands for the page itself, which occurs once on each page
+    tokens = parsed.select("host", "page", F.inline(F.arrays_zip("tokens", "counts"))).unionByName(
+        parsed.select("host", "page", F.lit(None).cast("bigint").alias("tokens"), F.lit(1).cast("bigint").alias("counts")))
+    vectors = tokens.distinct().groupBy("host", "tokens").agg(
+        F.bit_xor(F.xxhash64("page", "counts")).alias("vector"), F.count("*").alias("pages"))
+    hosts = vectors.where(F.col("tokens").isNull() & (F.col("pages") >= TEMPLATE_PAGES)).select(
+        "host", F.col("vector").alias("all_pages"))
+    # a class that holds every page once has the vector of the page itself
+    return (vectors.where("tokens is not null").join(hosts, "host").where("vector = all_pages")
+            .groupBy("host").agg(F.collect_set("tokens").alias("template")))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -154,28 +163,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Returns a row per input row: page_id, url and text, whose blocks are joined by an empty
     line; the text is empty if the page has none or its html is null. White space within a
     block becomes one space. Pages without a readable host share one template. Other
-    columns are ignored.
+    columns are ignored. Pages are parsed once, into a table in the shared work folder.
     """
-    pages = pages.select("page_id", "url", "html", host_of("url").alias("host"))
-    templates = broadcast_if_small(checkpoint(deduce_templates(pages)))
-    joined = pages.join(templates, "host", "left")
-    keys = F.expr("coalesce(template, cast(array() as array<bigint>))")
-
-    def blocks(batches):
-        for batch in batches:
-            found = []
-            for page in texts_of(batch, "html"):
-                kept = [(main, block) for _, aside, main, block in blocks_of(page) if not aside]
-                has_main = any(main for main, _ in kept)
-                found.append((has_main, [block for main, block in kept if main or not has_main]))
-            yield {"page_id": batch.column("page_id"), "url": batch.column("url"), "template": batch.column("template"),
-                   "in_main": [main for main, _ in found], "blocks": [b for _, b in found]}
-
-    slots = map_batches(joined.select("page_id", "url", "html", keys.alias("template")), blocks,
-                        "page_id bigint,url string,template array<bigint>,in_main boolean,blocks array<string>")
-    content = F.when(F.col("in_main") | (F.size("template") == 0), F.col("blocks")).otherwise(
-        F.filter("blocks", lambda b: ~F.array_contains(F.col("template"), F.xxhash64(b))))
-    return slots.select("page_id", "url", F.array_join(content, "\n\n").alias("text"))
+    parsed = materialize(parse_pages(pages.select("page_id", "url", "html", host_of("url").alias("host"))), "page-blocks")
+    templates = broadcast_if_small(checkpoint(deduce_templates(parsed)), max_rows=TEMPLATES_BROADCAST)
+    content = F.when(F.col("in_main") | F.col("template").isNull(), F.col("blocks")).otherwise(
+        F.filter("blocks", lambda block: ~F.array_contains("template", F.xxhash64(block))))
+    return parsed.join(templates, "host", "left").select("page_id", "url", F.array_join(content, "\n\n").alias("text"))
 
 
 def extract_text_job(spark: SparkSession, root: str) -> DataFrame:
