@@ -8,14 +8,17 @@ wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import classify, costs, extended, filters, keys, kpis, panels, raw, star, warehouse
+from .operators import (classify, costs, extended, filters, history, keys, kpis, migration, panels, quality, raw, repairs, star,
+                        trends, warehouse)
 from .operators.flatten import star_flatten_inner
-from .plans import dimensions, etl, export, load, report
+from .plans import dimensions, etl, export, increment, load, report
 from .plans.store import Warehouse
-from .session import new_run_dir
+from .session import materialize, new_run_dir
 from .sources import workbooks
 from .sources.tables import Tables
 
@@ -543,6 +546,60 @@ def load_flat_job(spark: SparkSession, root: str) -> DataFrame:
     return load.load_flat(spark, root).df
 
 
+def load_increment_job(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table after loading every delivered workbook incrementally into a new warehouse folder."""
+    t = Tables(spark, root)
+    wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
+    increment.load_increment(spark, wh, t.table("bench_raw"), t.table("bench_files"), _dims(t))
+    return increment.loaded_facts(spark, wh)
+
+
+def repair_rejects_job(spark: SparkSession, root: str) -> DataFrame:
+    """Refused raw rows after a second, lenient pass; repaired facts and the remaining rejects are written."""
+    t = Tables(spark, root)
+    rows = etl.classify_raw(t.table("bench_raw"), t.table("bench_files"), _dims(t), with_names=True)
+    found = materialize(repairs.repair_rejects(rows, _dims(t)), "second-pass")
+    wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
+    measures = [name for _, name, _ in raw.FACT_MEASURES]
+    wh.write("repaired_facts", found.where("repaired").select(*raw.LINEAGE, *trends.SERIES, *measures))
+    wh.write("raw_rejects", found.where("not repaired").select(
+        *raw.LINEAGE, F.col("remaining_reason").alias("reason"), F.col("_latency_text").alias("latencia_ms")))
+    return found.select(*raw.LINEAGE, "reason", "repaired", "remaining_reason", *trends.SERIES, "latencia_ms")
+
+
+def quality_metrics_job(spark: SparkSession, root: str) -> DataFrame:
+    """Quality metrics of every delivered raw workbook, appended to a quality table with the run's id."""
+    t = Tables(spark, root)
+    metrics = quality.quality_metrics(t.table("bench_raw"), t.table("bench_files"), _classified(spark, root))
+    wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
+    rows = metrics.withColumn("run_id", F.lit(uuid.uuid4().hex))
+    wh.append("quality_metrics", rows)
+    return wh.read_log("quality_metrics", rows.schema).drop("run_id")
+
+
+def latency_regressions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Algorithms that became slower or faster on the same machine from month to month."""
+    accepted = _classified(spark, root).where("reason is null")
+    return trends.latency_regressions(accepted, Tables(spark, root).table("bench_files"))
+
+
+def latency_estimates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Expected latency of every algorithm and operation on every machine, measured there or not."""
+    return trends.latency_estimates(Tables(spark, root).fact)
+
+
+def migration_plan_job(spark: SparkSession, root: str) -> DataFrame:
+    """The fastest replacement of every classical algorithm per machine, use and least security level."""
+    t = Tables(spark, root)
+    return migration.migration_plan(t.fact, t.table("dim_algorithm"), t.table("dim_operation"))
+
+
+LATENCY_REGRESSIONS_SQL = etl.CLASSIFIED_SQL + trends.LATENCY_REGRESSIONS_BODY_SQL
+REPAIR_REJECTS_SQL = etl.CLASSIFIED_SQL + repairs.REPAIR_REJECTS_BODY_SQL
+QUALITY_METRICS_SQL = etl.CLASSIFIED_SQL + quality.QUALITY_METRICS_BODY_SQL
+LOAD_INCREMENT_SQL = etl.CLASSIFIED_SQL + increment.LOAD_INCREMENT_BODY_SQL
+
+
 # ---- star workbooks ----------------------------------------------------------------------
 
 def latest_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
@@ -563,6 +620,14 @@ def scan_star_workbook_job(spark: SparkSession, root: str) -> DataFrame:
     return workbooks.scan_star_workbook(t.table("sheet_facts"), t.table("bench_files"))
 
 
+def fact_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every fact across the delivered star workbooks, written as a history table."""
+    t = Tables(spark, root)
+    wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
+    wh.write("fact_history", history.fact_history(t.table("sheet_facts"), t.table("bench_files")))
+    return wh.read("fact_history")
+
+
 def _star_left(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return star.star_flatten_left(t.table("sheet_facts"), t.table("bench_files"), t.table("dim_algorithm"),

@@ -101,6 +101,17 @@ def seed_dimensions(spark: SparkSession, wh: Warehouse, current: dict[str, DataF
         "table_name", "n_rows", F.coalesce("n_seeded", F.lit(0)).cast("bigint").alias("n_seeded"))
 
 
+def create_star_tables(spark: SparkSession, wh: Warehouse, current: dict[str, DataFrame] | None = None) -> None:
+    """Create the star tables that are absent: dimensions from ``current``, else from the seed rows.
+
+    Dimensions that exist stay as they are, so a load resolves its rows against the same keys
+    as every other job.
+    """
+    seeds = {**seed_frames(spark), "fact_benchmark": spark.createDataFrame([], FACT_BENCHMARK)}
+    write_all(wh, [(name, _conform((current or {}).get(name, seed), STAR_TABLES[name]))
+                   for name, seed in seeds.items() if not wh.exists(name)])
+
+
 def write_all(wh: Warehouse, writes: list[tuple[str, DataFrame]]) -> None:
     """Write independent small tables concurrently: each is its own Spark job, submitted
     from its own thread so that one-task jobs share the cluster instead of queueing."""
@@ -113,8 +124,12 @@ def write_all(wh: Warehouse, writes: list[tuple[str, DataFrame]]) -> None:
             f.result()
 
 
-def classify_raw(raw_rows: DataFrame, files: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Classify raw rows in one plan: lookups are broadcast joins, the measures a projection."""
+def classify_raw(raw_rows: DataFrame, files: DataFrame, dims: dict[str, DataFrame],
+                 with_names: bool = False) -> DataFrame:
+    """Classify raw rows in one plan: lookups are broadcast joins, the measures a projection.
+
+    ``with_names`` adds the stripped names that were looked up and whether a measure is out of range.
+    """
     scanned = scan_raw_workbooks(raw_rows, files, columns=CLASSIFY_HEADERS)
     a, o, h = dimension_lookups(dims["dim_algorithm"], dims["dim_operation"], dims["dim_hardware"])
     k = scanned.select(*LINEAGE, strip("algoritmo").alias("_alg"), lower_strip("operacao").alias("_op"),
@@ -137,7 +152,9 @@ def classify_raw(raw_rows: DataFrame, files: DataFrame, dims: dict[str, DataFram
               .when(bad_range, F.lit("out_of_range")))
     return j.select(*LINEAGE, F.col("sk_algorithm").cast("int"), F.col("sk_operation").cast("int"),
                     F.col("sk_hardware").cast("int"), *[t.alias(n) for n, _, t in cols],
-                    "_latency_text", reason.alias("reason"))
+                    "_latency_text", reason.alias("reason"),
+                    *(["_alg", "_op", "_prov", "_cpu", F.coalesce(bad_range, F.lit(False)).alias("_out_of_range")]
+                      if with_names else []))
 
 
 def raw_rejects(classified: DataFrame) -> DataFrame:
@@ -183,9 +200,10 @@ def run_etl(spark: SparkSession, wh: Warehouse, raw_rows: DataFrame, files: Data
         took = None if t0 is None else round(time.time() - t0, 3)
         stages.append((session_id, name, status, n, took, started, _now()))
 
+    classified = None
     try:
         t0, s0 = time.time(), _now()
-        seed_dimensions(spark, wh, current_dims)
+        create_star_tables(spark, wh, current_dims)
         dims = {n: wh.read(n) for n in DIMENSION_KEYS}
         # classified once into the shared work folder: rejects, numbering and facts all
         # read it instead of re-scanning and re-deduplicating the raw rows; the record of
@@ -197,7 +215,8 @@ def run_etl(spark: SparkSession, wh: Warehouse, raw_rows: DataFrame, files: Data
         seen = Observation("seen")
         observed = classified.observe(seen, F.count("*").alias("rows"),
                                       F.count_if(F.col("reason").isNotNull()).alias("rejected"))
-        wh.write("raw_rejects", raw_rejects(observed))
+        refused = wh.staging_path("raw_rejects")
+        raw_rejects(observed).write.parquet(refused)
         got = seen.get
         n_read, n_rej = int(got["rows"]), int(got["rejected"])
         stage("extract", "ok", n_read, s0, t0)
@@ -210,6 +229,7 @@ def run_etl(spark: SparkSession, wh: Warehouse, raw_rows: DataFrame, files: Data
         n_loaded = int(loaded.get["rows"])
         stage("transform", "ok", n_loaded, s2, t2)
         t3, s3 = time.time(), _now()
+        wh.promote(refused, "raw_rejects")
         if n_loaded == 0:
             stage("load", "warning", 0, s3, t3)
             status, msg = "ok", "no row accepted; the previous facts were kept"
@@ -218,12 +238,13 @@ def run_etl(spark: SparkSession, wh: Warehouse, raw_rows: DataFrame, files: Data
             stage("load", "ok", n_loaded, s3, t3)
             status, msg = "ok", f"{n_loaded} facts loaded, {n_rej} rows rejected"
         stage("report", "ok", n_loaded, _now())
-        release(classified)
         result = EtlResult(status, n_loaded, msg, session_id, n_read, n_rej, stages)
     except Exception as exc:  # a failed load is reported, not raised
         stage("report", "error", None, _now())
         result = EtlResult("error", 0, f"{type(exc).__name__}: {exc}", session_id, stages=stages)
     try:
+        if classified is not None:
+            release(classified)
         wh.append("etl_log", spark.createDataFrame(result.stages, ETL_LOG))
     except Exception as exc:
         result.message += f" (stage log not written: {exc})"

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from benchmart import jobs
-from benchmart.operators import classify, extended, filters, flatten, keys, kpis, panels, raw, star, warehouse
+from benchmart.operators import (classify, extended, filters, flatten, history, keys, kpis, migration, panels, raw, star,
+                                 warehouse)
 from benchmart.plans import dimensions, etl, export, load
 from benchmart.sources import workbooks
 
@@ -98,6 +99,12 @@ CASES = {
     "resource_usage": (jobs.resource_usage_job, star.RESOURCE_USAGE_SQL),
     "report_panels": (jobs.report_panels_job, jobs.REPORT_PANELS_SQL),
     "batch_dashboard_requests": (jobs.batch_dashboard_requests_job, jobs.BATCH_DASHBOARD_REQUESTS_SQL),
+    "load_increment": (jobs.load_increment_job, jobs.LOAD_INCREMENT_SQL),
+    "repair_rejects": (jobs.repair_rejects_job, jobs.REPAIR_REJECTS_SQL),
+    "quality_metrics": (jobs.quality_metrics_job, jobs.QUALITY_METRICS_SQL),
+    "latency_regressions": (jobs.latency_regressions_job, jobs.LATENCY_REGRESSIONS_SQL),
+    "migration_plan": (jobs.migration_plan_job, migration.MIGRATION_PLAN_SQL),
+    "fact_history": (jobs.fact_history_job, history.FACT_HISTORY_SQL),
     "export_star": (jobs.export_star_job, export.EXPORT_STAR_SQL),
     "vcpu_demand": (jobs.vcpu_demand_job, jobs.VCPU_DEMAND_SQL),
 }
