@@ -4,9 +4,12 @@ A document is its set of word shingles; equal sets are one document from the sta
 of several independent trees a document follows a path of minwise tokens, so documents that
 share much of their sets share the beginning of their paths. Sorted by path, each node of a
 tree is a run of rows. Small nodes are compared exhaustively; large ones are branched by
-further tokens, and all their documents are also compared with a few common ones, so that a
-group of any size stays linked without comparing all of its pairs. What the tokens suggest
-is confirmed on the full sets.
+further tokens. What the tokens suggest is confirmed on the full sets.
+
+Nodes that stay large are then searched once more on the full sets: first everything is
+compared with the documents in the middle of the node, then every document that is still
+apart from the largest group with all others. So a group of any size is joined without
+comparing all of its pairs, and none is left out.
 """
 
 from __future__ import annotations
@@ -29,6 +32,11 @@ SMALL_NODE = 16
 # Equal tokens that make a pair a candidate; pairs at a similarity of 0.8 have 19 on average.
 LEAST_EQUAL = 11
 SEEDS = np.random.default_rng(7).integers(1, 1 << 63, (2, TOKENS), np.uint64) | np.uint64(1)
+# Documents of a large node share so many tokens. Each token is used in one node only, so that but 5 of
+# a million pairs at a similarity of 0.8 share no node.
+NODE_TOKENS = 2
+# Documents in the middle of a large node that all others are compared with first.
+CENTRES = 3
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
@@ -128,9 +136,8 @@ def node_pairs(tree: np.ndarray, path: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(found), axis=0)
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets have at least ``percent`` of their union in common."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+def shingle_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """(id, own): the sorted shingle hashes of the documents whose doc_id is in ``wanted``."""
     texts = docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id", "left_semi")
 
     def sets(batches):
@@ -138,7 +145,12 @@ def confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
             yield {"id": batch.column("doc_id"),
                    "own": [shingles(hash_words(words_of(text)), words).tobytes() for text in texts_of(batch)]}
 
-    own = map_batches(texts, sets, "id bigint,own binary")
+    return map_batches(texts, sets, "id bigint,own binary")
+
+
+def confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose shingle sets have at least ``percent`` of their union in common."""
+    own = shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), words)
     both = (pairs.select("a", "b").join(own.select(F.col("id").alias("a"), F.col("own").alias("x")), "a")
             .join(own.select(F.col("id").alias("b"), F.col("own").alias("y")), "b"))
 
@@ -155,6 +167,53 @@ def confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
     return map_batches(both, compare, "a bigint,b bigint")
 
 
+def link_node(table: pa.Table, percent: int) -> pa.Table:
+    """Links (a, b) that join the components of a node's documents (id, component, own) wherever two are similar."""
+    ids, component = table["id"].to_numpy(), table["component"].to_numpy().copy()
+    own = table["own"].to_pylist()
+    sizes = np.array([len(x) // 8 for x in own])
+    starts = np.cumsum(sizes) - sizes
+    names, members = np.unique(np.frombuffer(b"".join(own), np.uint64), return_inverse=True)
+    marked = np.zeros(len(names), bool)
+    found = [np.empty((2, 0), np.int64)]
+
+    def link(row: int) -> None:
+        shingles_of_row = members[starts[row]:starts[row] + sizes[row]]
+        marked[shingles_of_row] = True
+        common = np.add.reduceat(marked[members], starts, dtype=np.int64)
+        marked[shingles_of_row] = False
+        near = np.flatnonzero((100 * common >= percent * (sizes + sizes[row] - common)) & (component != component[row]))
+        others, first = np.unique(component[near], return_index=True)
+        found.append(np.stack([np.full(len(first), ids[row]), ids[near[first]]]))
+        component[np.isin(component, others)] = component[row]
+
+    common_to = np.add.reduceat(np.bincount(members)[members], starts) / sizes
+    for row in np.argsort(-common_to, kind="stable")[:CENTRES]:
+        link(row)
+    groups, counts = np.unique(component, return_counts=True)
+    for row in np.flatnonzero(component != groups[counts.argmax()]):
+        link(row)
+    a, b = np.concatenate(found, 1)
+    return pa.table({"a": a, "b": b})
+
+
+def join_large_nodes(distinct: DataFrame, docs: DataFrame, joined: DataFrame, words: int, percent: int) -> DataFrame:
+    """The components ``joined`` (id, component) after all links within large nodes are added."""
+    nodes = [F.concat(F.lit(bytes([k])), F.expr(f"substring(tokens, {k * 4 + 1}, {NODE_TOKENS * 4})"))
+             for k in range(0, TOKENS, NODE_TOKENS)]
+    rows = distinct.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("component"), F.explode(F.array(*nodes)).alias("node"))
+    apart = rows.groupBy("node").agg(F.count("*").alias("size"), F.min("component").alias("least"),
+                                     F.max("component").alias("most")).where((F.col("size") > SMALL_NODE) & (F.col("least") < F.col("most")))
+    rows = checkpoint(rows.join(broadcast_if_small(apart.select("node")), "node"))
+    own = shingle_sets(docs, rows.select("doc_id").distinct(), words).where("length(own) > 0")
+    links = checkpoint(rows.join(own, rows["doc_id"] == own["id"]).select("node", "id", "component", "own").groupBy("node")
+                       .applyInArrow(lambda table: link_node(table, percent), "a bigint, b bigint").distinct())
+    if links.isEmpty():
+        return joined
+    return connected_components(joined.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(links))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets overlap by ``percent`` of their union or more.
 
@@ -168,7 +227,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     groups = signed.where("key is not null and doc_id is not null").groupBy("key").agg(
         F.min("doc_id").alias("first_id"), F.first("tokens").alias("tokens"))
     groups = checkpoint(groups)
-    pairs = candidates(groups.select(F.col("first_id").alias("doc_id"), "tokens"))
+    distinct = groups.select(F.col("first_id").alias("doc_id"), "tokens")
+    pairs = candidates(distinct)
     best = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("other"), "equal"),
                                           F.struct(F.col("b").alias("id"), F.col("a").alias("other"), "equal")))
                         .alias("p")).groupBy("p.id").agg(F.max_by("p.other", F.struct("p.equal", -F.col("p.other"))).alias("other"))
@@ -180,7 +240,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             .join(joined.select(F.col("id").alias("b"), F.col("component").alias("cb")), "b", "left")
             .where("coalesce(ca, a) != coalesce(cb, b)").select("a", "b"))
     more = confirm(checkpoint(rest), docs, words, percent)
-    final = connected_components(links.unionByName(more))
+    final = join_large_nodes(distinct, docs, connected_components(links.unionByName(more)), words, percent)
     of_key = groups.join(final, groups["first_id"] == final["id"], "left").select(
         "key", F.coalesce("component", "first_id").alias("component_id"))
     return (signed.select("doc_id", "n_shingles", "key").join(of_key, "key", "left")

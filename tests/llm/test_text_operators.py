@@ -55,6 +55,16 @@ def test_large_groups_of_near_copies_stay_linked(spark):
     assert {r["component_id"] for r in found.collect()} == {0}
 
 
+def test_edits_that_resemble_only_their_original_are_linked(spark):
+    base, pick = [f"b{n}" for n in range(300)], random.Random(9)
+    rows = [(500, " ".join(base))]
+    for n in (n for n in range(1001) if n != 500):
+        places = {50 * k + pick.randrange(5, 45) for k in range(6)}
+        rows.append((n, " ".join(f"new{n}" if at in places else word for at, word in enumerate(base))))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["component_id"] for r in found.collect()} == {0}
+
+
 def test_shards_keep_equal_texts_and_sizes(docs, texts):
     rows = sharding.shard_documents(docs, 4).collect()
     assert len(rows) == len(texts)
