@@ -116,7 +116,8 @@ def find_secrets(text: str, limit: int = LAYER_BYTES) -> tuple[list, list, bool]
     if not ("%" in text or "\\" in text or BASE64.search(text)):
         return base, [], True
     known, extra, complete = set(base), set(), True
-    work, seen = [Layer(text, range(len(text)), range(1, len(text) + 1))], {text}
+    # equal content counts again wherever else in the text it stands
+    work, seen = [Layer(text, range(len(text)), range(1, len(text) + 1))], {(text, 0, len(text))}
     while work:
         layer = work.pop()
         found = [layer.replaced(URL, decode_url), layer.replaced(UNICODE, decode_unicode)]
@@ -135,8 +136,8 @@ def find_secrets(text: str, limit: int = LAYER_BYTES) -> tuple[list, list, bool]
                 else:
                     found.append(base64_layer(layer, start, end, content))
         for new in found:
-            if new and new.text not in seen:
-                seen.add(new.text)
+            if new and new.text and (place := (new.text, new.starts[0], new.ends[-1])) not in seen:
+                seen.add(place)
                 work.append(new)
                 extra |= {(kind, new.starts[a], new.ends[b - 1]) for kind, a, b in scan(new.text)} - known
     return base, sorted(extra, key=lambda s: (s[1], ORDER[s[0]], s[2])), complete

@@ -157,6 +157,12 @@ def test_secrets_in_layers():
     assert secret_scan.hide("a token=abcdef b", "*") == "a * b"
 
 
+def test_every_copy_of_an_encoded_secret_is_found():
+    run = base64.b64encode(b"password=abc123xyz").decode()  # made up for the test
+    assert secret_scan.hide(f"one {run} two {run} end", "*").count("*") == 2
+    assert len(secret_scan.find_secrets(f"one {run} two {run} end")[1]) == 2
+
+
 def test_toxicity_learns_insults(spark):
     pick = random.Random(6)
     rows = []
