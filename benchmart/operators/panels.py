@@ -16,6 +16,7 @@ from ..functions.categories import (SECURITY_ORDINAL, contains_any_ci, key_size_
 from ..functions.sql import (contains_any_ci_sql, key_size_weight_sql, quote, ranking_category_sql,
                              security_ordinal_sql, tradeoff_category_sql)
 from ..functions.stats import ci95, ci95_sql
+from .boxes import grouped_boxes
 from .flatten import with_flat
 from .quantiles import grouped_quantiles
 
@@ -146,27 +147,14 @@ def latency_distribution(flat: DataFrame, env_type: str) -> DataFrame:
     """Box-plot statistics per algorithm on one environment type, ranked by median.
 
     Quartiles interpolate linearly; whiskers are the most extreme values within 1.5 IQR
-    of the quartiles (Tukey), found by joining the fences back to the rows.
+    of the quartiles (Tukey).
     """
-    rows = filter_env_type(flat, env_type).where(F.col(MS).isNotNull()).select("library", MS)
-    box = grouped_quantiles(rows, ["library"],
-                            {"q1_ms": (MS, 0.25), "median_ms": (MS, 0.5), "q3_ms": (MS, 0.75)},
-                            aggs=[F.count(MS).alias("n"), F.min(MS).alias("min_ms"),
-                                  F.max(MS).alias("max_ms"), F.avg(MS).alias("mean_ms")])
-    iqr = F.col("q3_ms") - F.col("q1_ms")
-    fences = box.select("library", (F.col("q1_ms") - 1.5 * iqr).alias("_lo"),
-                        (F.col("q3_ms") + 1.5 * iqr).alias("_hi"))
-    v = F.col(MS)
-    inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
-    whiskers = (rows.join(fences, "library")
-                .groupBy("library")
-                .agg(F.min(F.when(inside, v)).alias("whisker_lo_ms"),
-                     F.max(F.when(inside, v)).alias("whisker_hi_ms"),
-                     F.count_if(~inside).alias("n_outliers")))
-    w = Window.orderBy(F.col("median_ms").asc_nulls_last(), "library")
-    return box.join(whiskers, "library").select(
-        F.row_number().over(w).cast("int").alias("rank"), "library", "n", "min_ms", "q1_ms", "median_ms",
-        "q3_ms", "max_ms", "mean_ms", "whisker_lo_ms", "whisker_hi_ms", "n_outliers")
+    box = grouped_boxes(filter_env_type(flat, env_type), "library", MS)
+    w = Window.orderBy(F.col("median").asc_nulls_last(), "library")
+    return box.select(F.row_number().over(w).cast("int").alias("rank"), "library", "n", F.col("low").alias("min_ms"),
+                      F.col("q1").alias("q1_ms"), F.col("median").alias("median_ms"), F.col("q3").alias("q3_ms"),
+                      F.col("high").alias("max_ms"), F.col("mean").alias("mean_ms"), F.col("whisker_lo").alias("whisker_lo_ms"),
+                      F.col("whisker_hi").alias("whisker_hi_ms"), "n_outliers")
 
 
 def _distribution_sql(env_type: str) -> str:

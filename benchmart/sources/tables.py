@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..schemas import STAR_TABLES
 from ..session import broadcast_if_small
 
 DIMENSIONS = ("dim_algorithm", "dim_operation", "dim_hardware")
@@ -24,7 +25,9 @@ class Tables:
         return f"{self.root}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """A plain scan; the star tables have a fixed schema, so no job is needed to infer it."""
+        reader = self.spark.read.schema(STAR_TABLES[name]) if name in STAR_TABLES else self.spark.read
+        return reader.parquet(self.path(name))
 
     def dimension(self, name: str) -> DataFrame:
         return broadcast_if_small(self.table(name), key=self.path(name))
