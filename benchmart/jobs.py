@@ -683,14 +683,14 @@ def _demand(spark: SparkSession, root: str, prices: DataFrame) -> DataFrame:
 
 def _cost_inputs(spark: SparkSession, root: str):
     t = Tables(spark, root)
-    prices = costs.provider_prices(t.table("price_files"))
+    prices = costs.price_book(t.table("price_files"))
     selected = costs.select_providers(prices, _hardware_environments(t))
     return _demand(spark, root, prices), costs.selected_provider_settings(prices, selected)
 
 
 def vcpu_demand_job(spark: SparkSession, root: str) -> DataFrame:
     """Monthly vCPU-seconds per crypto category at a billion operations."""
-    return _demand(spark, root, provider_prices_job(spark, root))
+    return _demand(spark, root, costs.price_book(Tables(spark, root).table("price_files")))
 
 
 def vps_cost_job(spark: SparkSession, root: str) -> DataFrame:

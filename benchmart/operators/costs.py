@@ -126,6 +126,12 @@ def provider_prices(price_files: DataFrame) -> DataFrame:
     return _finish_prices(_price_rows(price_files))
 
 
+def price_book(price_files: DataFrame) -> DataFrame:
+    """:func:`provider_prices` as fixed rows, so that selection and prices read no file again."""
+    prices = provider_prices(price_files)
+    return prices.sparkSession.createDataFrame(prices.collect(), prices.schema)  # a row per provider
+
+
 def billing_model(prices: DataFrame) -> Column:
     """Stated model, stripped and lower-cased; else vps when an hourly price is set, else cpu."""
     stated = lower_strip("billing_model")

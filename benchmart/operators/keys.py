@@ -74,8 +74,8 @@ def top_unresolved_hardware(unresolved: DataFrame, n: int = 10) -> DataFrame:
     pair = F.concat(F.coalesce("provider", F.lit("nan")), F.lit("/"), F.coalesce("cpu", F.lit("nan")))
     g = unresolved.groupBy(pair.alias("hardware")).agg(
         F.count("*").alias("n"), F.min(F.struct(*LINEAGE)).alias("_first"))
-    g = g.withColumn("total_rejected", F.sum("n").over(Window.partitionBy()))
-    top = g.orderBy(F.col("n").desc(), "_first").limit(n)
+    total = g.agg(F.sum("n").alias("total_rejected"))  # one row
+    top = g.orderBy(F.col("n").desc(), "_first").limit(n).crossJoin(F.broadcast(total))
     w = Window.orderBy(F.col("n").desc(), "_first")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "hardware", "n", "total_rejected")
 

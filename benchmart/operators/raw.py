@@ -12,6 +12,7 @@ from ..functions.categories import infer_crypto_type, infer_environment_type
 from ..functions.sql import infer_crypto_type_sql, infer_environment_type_sql, lower_strip_sql, to_num_sql
 from ..functions.text import lower_strip, nan_to_null, to_num
 from ..schemas import FLAT_NUMERIC
+from ..session import BROADCAST_MAX_ROWS, checkpoint
 from ..sources.workbooks import SCAN_RAW_WORKBOOKS_SQL
 
 LINEAGE = ["source_file", "row_index"]
@@ -47,6 +48,8 @@ FACT_MEASURES = [
     ("vs_classico_pct", "vt_classico_pct", "float"),
     ("overhead_hibrido_pct", "overhead_hibrido_pct", "float"),
 ]
+# Parts of a file when the flags of its columns are joined to its rows without a broadcast.
+SPLITS = 32
 FLOAT_MAX = 3.4028234663852886e38
 INT_MIN, INT_MAX = -2 ** 31, 2 ** 31 - 1
 
@@ -95,15 +98,20 @@ def canonicalize_raw(rows: DataFrame) -> DataFrame:
 def infer_missing_columns(canonical: DataFrame, file_column: str = "source_file") -> DataFrame:
     """Infer crypto_type and environment_type for files that lack the column entirely.
 
-    The whole-column test is one partial aggregate per file, so a huge file is never
-    gathered into one task. The per-file table (one row per file) is joined back; adaptive
-    execution measures it at run time and broadcasts it when small, otherwise it stays a
-    shuffle join. Rows of files with any value keep theirs exactly, NULLs included.
+    The whole-column test is one partial aggregate per file. Its result, a row per file, is
+    broadcast if it is small. Otherwise every file is split into ``SPLITS`` parts for the join, so
+    that a huge file never ends up in one task. Rows of files with any value keep theirs
+    exactly, NULLs included.
     """
-    flags = canonical.groupBy(file_column).agg(
+    flags = checkpoint(canonical.groupBy(file_column).agg(
         (F.count("crypto_type") == 0).alias("_no_crypto"),
-        (F.count("environment_type") == 0).alias("_no_env"))
-    j = canonical.join(flags, file_column, "left")
+        (F.count("environment_type") == 0).alias("_no_env")))
+    if flags.count() <= BROADCAST_MAX_ROWS:
+        j = canonical.join(F.broadcast(flags), file_column, "left")
+    else:
+        part = F.pmod(F.xxhash64("library", "response_ms", "payload_kb"), F.lit(SPLITS)).cast("int")
+        parts = flags.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1))))
+        j = canonical.withColumn("_part", part).join(parts, [file_column, "_part"], "left").drop("_part")
     return j.withColumns({
         "crypto_type": F.when(F.col("_no_crypto"), infer_crypto_type("library")).otherwise(F.col("crypto_type")),
         "environment_type": F.when(F.col("_no_env"), infer_environment_type("environment"))

@@ -2,23 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import lower_strip, strip
+from ..operators.ordering import number_rows
 from ..schemas import DIM_ALGORITHM, DIM_HARDWARE, DIM_OPERATION
 
 UPSERT_COLUMNS = ["dimension", "sk", "name_1", "name_2", "is_new"]
 
 
-def _present(c):
-    return c.isNotNull() & (c != "")
+# Per dimension: its key, how names are normalised, and the names' columns in the dimension and on the raw sheet.
+NATURAL_KEYS = {
+    "algorithm": ("sk_algorithm", strip, ["algorithm_name"], ["algoritmo"]),
+    "operation": ("sk_operation", lower_strip, ["operation_name"], ["operacao"]),
+    "hardware": ("sk_hardware", strip, ["provider", "cpu_model"], ["Provedor", "processador"]),
+}
+
+
+def _name(dimension: str, columns: list[str]) -> Column:
+    """One natural key; a dimension named by one column has an empty second one."""
+    names = [NATURAL_KEYS[dimension][1](c) for c in columns] + [F.lit("")]
+    return F.struct(F.lit(dimension).alias("dimension"), names[0].alias("n1"), names[1].alias("n2"))
 
 
-def _number_new(seen: DataFrame, existing_norm: DataFrame, on: list[str], max_key: int, order: list[str]):
-    new = seen.join(existing_norm, on, "left_anti")
-    w = Window.orderBy(*order)
-    return new.withColumn("sk", (F.lit(max_key) + F.row_number().over(w)).cast("int"))
+def new_names(raw: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Names on the raw sheet that no dimension has, numbered after its largest key: (dimension, n1, n2, sk).
+
+    All three dimensions are gathered in one pass over the raw rows. The distinct new names are
+    numbered in slices, so no task needs all of them.
+    """
+    seen = raw.select(F.explode(F.array(*[_name(d, columns) for d, (*_, columns) in NATURAL_KEYS.items()])).alias("k"))
+    seen = seen.select("k.*").where("n1 <> '' and n2 is not null and (n2 <> '' or dimension <> 'hardware')").distinct()
+    known = reduce(DataFrame.unionByName, [
+        dims[d].select(_name(d, columns).alias("k"), F.col(key).alias("sk")).select("k.*", "sk")
+        for d, (key, _, columns, _) in NATURAL_KEYS.items()])
+    keys = ["dimension", "n1", "n2"]
+    numbered = number_rows(seen.join(known, keys, "left_anti"), keys, "number")
+    first = numbered.groupBy("dimension").agg(F.min("number").alias("first"))
+    last = known.groupBy("dimension").agg(F.max("sk").alias("last"))
+    start = first.join(last, "dimension", "left").select("dimension", (F.coalesce("last", F.lit(0)) + 1 - F.col("first")).alias("start"))
+    return numbered.join(F.broadcast(start), "dimension").select(  # a row per dimension
+        *keys, (F.col("number") + F.col("start")).cast("int").alias("sk"))
 
 
 def upsert_dimensions(raw: DataFrame, dim_algorithm: DataFrame, dim_operation: DataFrame,
@@ -27,48 +54,23 @@ def upsert_dimensions(raw: DataFrame, dim_algorithm: DataFrame, dim_operation: D
 
     Natural keys are normalised like the key lookups (stripped; operations lower-cased);
     NULL or blank keys are ignored. New keys follow the code-point order of the new names.
-    The windows number only the distinct new names, never the raw rows. Returns the three
-    dimensions after the upsert and a long ``report`` of every row with ``is_new``.
+    Returns the three dimensions after the upsert and a long ``report`` of every row with ``is_new``.
     """
-    alg_seen = raw.select(strip("algoritmo").alias("n1")).where(_present(F.col("n1"))).distinct()
-    op_seen = raw.select(lower_strip("operacao").alias("n1")).where(_present(F.col("n1"))).distinct()
-    hw_seen = raw.select(strip("Provedor").alias("n1"), strip("processador").alias("n2")).where(
-        _present(F.col("n1")) & _present(F.col("n2"))).distinct()
-    maxes = (dim_algorithm.agg(F.max("sk_algorithm")).first()[0] or 0,
-             dim_operation.agg(F.max("sk_operation")).first()[0] or 0,
-             dim_hardware.agg(F.max("sk_hardware")).first()[0] or 0)
-    new_alg = _number_new(alg_seen, dim_algorithm.select(strip("algorithm_name").alias("n1")), ["n1"], maxes[0], ["n1"])
-    new_op = _number_new(op_seen, dim_operation.select(lower_strip("operation_name").alias("n1")), ["n1"], maxes[1],
-                         ["n1"])
-    new_hw = _number_new(hw_seen, dim_hardware.select(strip("provider").alias("n1"), strip("cpu_model").alias("n2")),
-                         ["n1", "n2"], maxes[2], ["n1", "n2"])
-    algorithms = dim_algorithm.select(*DIM_ALGORITHM.fieldNames()).unionByName(new_alg.select(
-        F.col("sk").alias("sk_algorithm"), F.col("n1").alias("algorithm_name"),
-        F.lit(None).cast("string").alias("algorithm_family"), F.lit(None).cast("string").alias("security_level")))
-    operations = dim_operation.select(*DIM_OPERATION.fieldNames()).unionByName(new_op.select(
-        F.col("sk").alias("sk_operation"), F.col("n1").alias("operation_name")))
-    hardware = dim_hardware.select(*DIM_HARDWARE.fieldNames()).unionByName(new_hw.select(
-        F.col("sk").alias("sk_hardware"), F.col("n1").alias("provider"), F.col("n2").alias("cpu_model"),
-        F.lit(None).cast("int").alias("vcpu"), F.lit(None).cast("decimal(5,2)").alias("ram_gb"),
-        F.lit(None).cast("string").alias("os"), F.lit(None).cast("string").alias("environment_type")))
-    report = (
-        dim_algorithm.select(F.lit("algorithm").alias("dimension"), F.col("sk_algorithm").alias("sk"),
-                             F.col("algorithm_name").alias("name_1"), F.lit(None).cast("string").alias("name_2"),
-                             F.lit(False).alias("is_new"))
-        .unionByName(new_alg.select(F.lit("algorithm").alias("dimension"), "sk", F.col("n1").alias("name_1"),
-                                    F.lit(None).cast("string").alias("name_2"), F.lit(True).alias("is_new")))
-        .unionByName(dim_operation.select(F.lit("operation").alias("dimension"), F.col("sk_operation").alias("sk"),
-                                          F.col("operation_name").alias("name_1"),
-                                          F.lit(None).cast("string").alias("name_2"), F.lit(False).alias("is_new")))
-        .unionByName(new_op.select(F.lit("operation").alias("dimension"), "sk", F.col("n1").alias("name_1"),
-                                   F.lit(None).cast("string").alias("name_2"), F.lit(True).alias("is_new")))
-        .unionByName(dim_hardware.select(F.lit("hardware").alias("dimension"), F.col("sk_hardware").alias("sk"),
-                                         F.col("provider").alias("name_1"), F.col("cpu_model").alias("name_2"),
-                                         F.lit(False).alias("is_new")))
-        .unionByName(new_hw.select(F.lit("hardware").alias("dimension"), "sk", F.col("n1").alias("name_1"),
-                                   F.col("n2").alias("name_2"), F.lit(True).alias("is_new"))))
-    report = report.select(F.col("dimension"), F.col("sk").cast("int"), "name_1", "name_2", "is_new")
-    return {"dim_algorithm": algorithms, "dim_operation": operations, "dim_hardware": hardware, "report": report}
+    old = {"algorithm": dim_algorithm, "operation": dim_operation, "hardware": dim_hardware}
+    new = new_names(raw, old)
+    schemas = {"algorithm": DIM_ALGORITHM, "operation": DIM_OPERATION, "hardware": DIM_HARDWARE}
+    dims, report = {}, []
+    for dimension, (key, _, names, _) in NATURAL_KEYS.items():
+        schema = schemas[dimension]
+        added = new.where(F.col("dimension") == dimension)
+        values = {key: F.col("sk"), **dict(zip(names, (F.col("n1"), F.col("n2"))))}
+        dims[f"dim_{dimension}"] = old[dimension].select(*schema.fieldNames()).unionByName(added.select(
+            *[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]))
+        for rows, sk, *own, is_new in ((old[dimension], key, *names, False), (added, "sk", *["n1", "n2"][:len(names)], True)):
+            second = F.col(own[1]) if len(own) == 2 else F.lit(None).cast("string")
+            report.append(rows.select(F.lit(dimension).alias("dimension"), F.col(sk).cast("int").alias("sk"),
+                                      F.col(own[0]).alias("name_1"), second.alias("name_2"), F.lit(is_new).alias("is_new")))
+    return {**dims, "report": reduce(DataFrame.unionByName, report)}
 
 
 def _upsert_sql() -> str:

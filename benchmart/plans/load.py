@@ -19,6 +19,7 @@ from ..operators.raw import (alias_sources, canonicalize_raw, drop_incomplete, i
                              raw_stages_sql)
 from ..operators.star import star_flatten_left, workbook_rename_fill
 from ..schemas import FLAT, FLAT_COLUMNS
+from ..session import materialize
 from ..sources.tables import Tables
 from ..sources.workbooks import latest_snapshot_file, raw_workbook_files, scan_raw_workbooks
 
@@ -33,9 +34,14 @@ class FlatLoad:
 
 
 def raw_flat(rows: DataFrame, files: DataFrame, with_lineage: bool = False) -> DataFrame:
-    """Flat rows of the raw workbooks; row_order is the position in (file, row) order."""
+    """Flat rows of the raw workbooks; row_order is the position in (file, row) order.
+
+    The sheets are read once: the test for absent columns, the numbering and the result all use the
+    stored rows.
+    """
     scanned = scan_raw_workbooks(rows, files, columns=alias_sources(rows.columns))
-    flat = drop_incomplete(normalize_flat(infer_missing_columns(canonicalize_raw(scanned))))
+    stored = materialize(canonicalize_raw(scanned), "sheet-rows")
+    flat = drop_incomplete(normalize_flat(infer_missing_columns(stored)))
     if with_lineage:
         return flat
     numbered = number_in_file_order(flat, "source_file", "row_index", "row_order")
