@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +16,9 @@ from .ordering import number_in_file_order
 LINEAGE = ["source_file", "row_index"]
 
 
-def natural_keys(raw: DataFrame) -> DataFrame:
-    """The normalised natural keys of each raw row."""
-    return raw.select(*LINEAGE, strip("algoritmo").alias("algorithm"), lower_strip("operacao").alias("operation"),
+def natural_keys(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The normalised natural keys of each raw row, with the columns of ``keep``."""
+    return raw.select(*LINEAGE, *keep, strip("algoritmo").alias("algorithm"), lower_strip("operacao").alias("operation"),
                       strip("Provedor").alias("provider"), strip("processador").alias("cpu"))
 
 
@@ -31,14 +33,14 @@ def dimension_lookups(dim_algorithm: DataFrame, dim_operation: DataFrame, dim_ha
 
 
 def lookup_keys(raw: DataFrame, dim_algorithm: DataFrame, dim_operation: DataFrame,
-                dim_hardware: DataFrame) -> DataFrame:
+                dim_hardware: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every raw row with its three keys (NULL where the lookup failed) and natural keys.
 
     Three left joins against broadcast, de-duplicated lookups: no shuffle of the rows and
     no row multiplication. NULL natural keys never match.
     """
     alg, op, hw = dimension_lookups(dim_algorithm, dim_operation, dim_hardware)
-    k = natural_keys(raw)
+    k = natural_keys(raw, keep)
     j = (k.join(alg, k["algorithm"] == alg["_a"], "left")
           .join(op, k["operation"] == op["_o"], "left")
           .join(hw, (k["provider"] == hw["_p"]) & (k["cpu"] == hw["_c"]), "left"))

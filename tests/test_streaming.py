@@ -8,6 +8,7 @@ import tempfile
 
 from benchmart.plans.etl import ETL_LOG, etl_run_summary
 from benchmart.schemas import RAW_ROWS
+from benchmart.streaming.alerts import latency_alerts_stream, read_alerts, written_alerts
 from benchmart.streaming.etl_status import etl_run_status_stream, read_status
 from benchmart.streaming.ingest import ingest_raw_stream, read_ingested
 
@@ -78,3 +79,36 @@ def test_run_status_stream_equals_batch_summary(spark):
     streamed = sorted(tuple(r) for r in read_status(spark, f"{base}/wh").collect())
     batch = sorted(tuple(r) for r in etl_run_summary(spark.createDataFrame(lines, ETL_LOG)).collect())
     assert streamed == batch
+
+
+def test_alerts_survive_a_restart_and_are_written_once(spark):
+    base = tempfile.mkdtemp(prefix="benchmart-test-alerts-")
+    day = dt.datetime(2026, 1, 1)
+    listing = [(name, "raw", day, day, 1, ["Dados Brutos"]) for name in ("a.xlsx", "b.xlsx", "late.xlsx")]
+    spark.createDataFrame(listing[:2], FILES).write.parquet(f"{base}/files")
+    dims = {"dim_algorithm": spark.createDataFrame([(1, "ML-KEM-512")], "sk_algorithm int, algorithm_name string"),
+            "dim_operation": spark.createDataFrame([(2, "encap"), (3, "sign")], "sk_operation int, operation_name string"),
+            "dim_hardware": spark.createDataFrame([(4, "Local", "cpu")], "sk_hardware int, provider string, cpu_model string")}
+
+    def arrive(number, rows):
+        spark.createDataFrame(rows, RAW_ROWS).coalesce(1).write.parquet(f"{base}/landing/{number:03d}")
+        latency_alerts_stream(spark, f"{base}/landing/*", f"{base}/files", dims, f"{base}/out", f"{base}/ckpt").awaitTermination()
+        return {r["sk_operation"]: tuple(r)[3:] for r in read_alerts(spark, f"{base}/out", f"{base}/files").collect()}
+
+    def written():
+        return sorted((r["batch"], r["sk_operation"], r["n"]) for r in written_alerts(spark, f"{base}/out").collect())
+
+    slow = [raw_row("a.xlsx", 2, "ML-KEM-512", "encap", "900"), raw_row("a.xlsx", 3, "ML-KEM-512", "encap", "bad"),
+            raw_row("a.xlsx", 4, "unknown", "encap", "900"), raw_row("a.xlsx", 5, "ML-KEM-512", "sign", "-1")]
+    assert arrive(0, slow) == {2: (1, 1, 1, True), 3: (0, 0, 1, False)}
+    assert written() == [(0, 2, 1)]
+    # repeated rows count once; enough fast rows end the alert, which stays written
+    fast = [raw_row("b.xlsx", n, "ML-KEM-512", "encap", "1.5") for n in range(99)]
+    assert arrive(1, slow + fast)[2] == (100, 1, 1, False)
+    assert arrive(2, [raw_row("b.xlsx", 200, "ML-KEM-512", "encap", "501"), raw_row("late.xlsx", 1, "ML-KEM-512", "sign", "700")])[2] \
+        == (101, 2, 1, True)
+    assert written() == [(0, 2, 1)]
+    # rows of a workbook that is listed late count as soon as it is
+    spark.createDataFrame(listing[2:], FILES).write.mode("append").parquet(f"{base}/files")
+    assert arrive(3, [raw_row("b.xlsx", 201, "ML-KEM-512", "encap", "1")])[3] == (1, 1, 1, True)
+    assert written() == [(0, 2, 1), (3, 3, 1)]
