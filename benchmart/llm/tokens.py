@@ -8,7 +8,6 @@ around a space are encoded whole.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 import struct
@@ -16,7 +15,9 @@ import struct
 import numpy as np
 from tokenizers import Tokenizer
 
-# Words remembered per Python process.
+from .batches import shared_table
+
+# Words remembered per stage and Python process.
 CACHE_WORDS = 1_000_000
 SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
@@ -76,7 +77,6 @@ class WordIds:
             return self.ids(text)
 
 
-@functools.cache
 def word_ids(path: str) -> WordIds:
-    """One table per process and vocabulary file."""
-    return WordIds(path)
+    """One table per stage, process and vocabulary file."""
+    return shared_table(path, lambda: WordIds(path))

@@ -17,7 +17,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .batches import map_batches, read_table, texts_of
+from .batches import map_batches, read_table, start_task, texts_of
 
 # Labelled documents that the insults are learned from, at most.
 TRAINING_DOCUMENTS = 10_000
@@ -164,6 +164,7 @@ def drop_toxic(docs: DataFrame, insults: dict[str, float]) -> DataFrame:
 
     @F.pandas_udf("double")
     def score(texts):
+        start_task()
         return texts.map(lambda text: grammar.value.score(text or "")).astype(float)
 
     return docs.where(score("text") < 0.5)

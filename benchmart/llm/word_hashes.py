@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 import xxhash
 
+from .batches import shared_table
+
 CACHE_WORDS = 500_000
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
 
@@ -21,19 +21,13 @@ class Hashes(dict):
         return value
 
 
-@functools.cache
-def table() -> Hashes:
-    """One table per process."""
-    return Hashes()
-
-
 def words_of(text: str) -> list[bytes]:
     """Words between ASCII white space, with A-Z in lower case."""
     return text.encode("utf-8", "replace").lower().split()
 
 
 def hash_words(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(table().__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(shared_table("word hashes", Hashes).__getitem__, words), np.uint64, len(words))
 
 
 def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
