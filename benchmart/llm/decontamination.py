@@ -175,8 +175,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     key = F.xxhash64("text")
     bad = (find_benchmark_matches(docs.select(key.alias("doc_id"), "text"), benchmark)
-           .where(is_contaminated()).select(F.col("doc_id").alias("bad_text")).distinct())
-    return docs.join(bad, key == F.col("bad_text"), "left_anti")
+           .where(is_contaminated()).select("doc_id").distinct())
+    return docs.join(bad, F.xxhash64(docs["text"]) == bad["doc_id"], "left_anti")
 
 
 def benchmark_matches_job(spark: SparkSession, root: str) -> DataFrame:

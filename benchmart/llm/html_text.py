@@ -21,13 +21,17 @@ from ..session import broadcast_if_small, checkpoint, materialize
 from .batches import map_batches, read_table, texts_of
 
 MARKUP = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[|\]\]>|<[!?][^>]*>|<(/?)([A-Za-z][A-Za-z0-9:-]*)"
-                    r"((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)(/?)>", re.S)
+                    r"((?:[^<>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)>", re.S)
+# A tag that the page ends in.
+CUT_OFF = re.compile(r"<[/!?A-Za-z][^<>]*\Z")
 NAME = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 RAW = frozenset("script style textarea title noscript template iframe svg math select".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code del dfn em font i img ins kbd label mark q ruby rt rp s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
 MAIN = frozenset(("article", "main"))
+# The end of an element whose content is no markup.
+RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in RAW}
 # Containers that never hold an article's own text, by tag and by word in class, id or role.
 ASIDE = frozenset("head nav header footer aside form button dialog menu".split())
 ASIDE_WORDS = frozenset("ad ads advert adverts advertisement banner banners breadcrumb breadcrumbs comment comments consent "
@@ -40,58 +44,65 @@ TEMPLATE_PAGES = 4
 TEMPLATES_BROADCAST = 20_000
 
 
-def containers(tag: str, attributes: str) -> tuple[str, bool]:
-    """A container's name (tag and classes) and whether it holds no article text."""
-    words = " ".join(a or b or c for a, b, c in NAME.findall(attributes)).lower() if "=" in attributes else ""
-    aside = tag in ASIDE or not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
-    return (f"{tag}.{words}" if words else tag), aside
+def container_words(attributes: str) -> str:
+    """The class, id and role of a container."""
+    return " ".join(a or b or c for a, b, c in NAME.findall(attributes)).lower() if "=" in attributes else ""
 
 
 def blocks_of(page: str) -> list[tuple[str, bool, bool, str]]:
-    """Text blocks in page order: (innermost container, inside an aside, inside a main part, text)."""
-    found, text, stack = [], [], []  # the stack holds (tag, name, aside, main)
-    last, raw = 0, None
+    """Text blocks in page order: (innermost container, inside an aside, inside a main part, text).
+
+    A container is an aside by its tag or by a word in its class, id or role. Words say nothing about the whole
+    page or its main part, and little about its first article: neither those around it nor parts of names count.
+    """
+    found, text, stack = [], [], []  # the stack holds (tag, name, aside, main, aside by tag)
+    last, articles = 0, 0
 
     def close() -> None:
         block = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if block:
-            _, name, aside, main = stack[-1] if stack else ("", "", False, False)
+            _, name, aside, main, _ = stack[-1] if stack else ("", "", False, False, False)
             found.append((name, aside, main, block))
 
-    for m in MARKUP.finditer(page):
-        if raw:  # nothing but the end tag matters inside scripts, styles and the like
-            if m[1] and m[2].lower() == raw:
-                raw, last = None, m.end()
-            continue
+    while m := MARKUP.search(page, last):
         text.append(page[last:m.start()])
         last = m.end()
         if not m[2]:
             continue
-        tag = m[2].lower()
+        tag, closed = m[2].lower(), m[3].endswith("/")
         if tag in INLINE:
             if tag == "br":
                 text.append(" ")
             continue
         if tag in RAW and not m[1]:
-            raw = None if m[4] else tag
+            if not closed:
+                end = RAW_END[tag].search(page, last)
+                last = end.end() if end else len(page)
             continue
         close()
         if m[1]:
             if any(entry[0] == tag for entry in stack):
                 while stack.pop()[0] != tag:
                     pass
-        elif tag not in VOID and not m[4]:
+        elif tag not in VOID and not closed:
             if tag in ("p", "li", "td", "tr", "dt", "dd", "option") and stack and stack[-1][0] == tag:
                 stack.pop()
             elif tag == "body":
                 stack.clear()
-            name, aside = containers(tag, m[3])
-            _, _, outer_aside, outer_main = stack[-1] if stack else ("", "", False, False)
-            article_header = tag == "header" and outer_main and "." not in name  # holds the headline
-            stack.append((tag, name, outer_aside or aside and not article_header, outer_main or tag in MAIN))
-    if not raw:
-        text.append(page[last:])
+            words = container_words(m[3])
+            _, _, outer_aside, outer_main, outer_tag = stack[-1] if stack else ("", "", False, False, False)
+            article_header = tag == "header" and outer_main and not words  # holds the headline
+            by_tag = outer_tag or tag in ASIDE and not article_header
+            articles += tag == "article"
+            if tag in ("html", "body", "main"):
+                aside = by_tag
+            elif tag == "article" and articles == 1:
+                aside = by_tag or not ASIDE_WORDS.isdisjoint(words.split())  # a comment, not a post open to comments
+            else:
+                aside = outer_aside or by_tag or not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
+            stack.append((tag, f"{tag}.{words}" if words else tag, aside, outer_main or tag in MAIN, by_tag))
+    text.append(CUT_OFF.sub("", page[last:]))
     close()
     return found
 

@@ -254,8 +254,8 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     Rows that share a doc_id count as one document: they are kept or dropped together.
     """
-    dropped = near_duplicates(docs, words, percent).where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == F.col("dropped_id"), "left_anti")
+    dropped = near_duplicates(docs, words, percent).where("not kept").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti")
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

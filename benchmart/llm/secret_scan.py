@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import codecs
 import lzma
 import re
 import zlib
@@ -17,7 +18,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .batches import map_batches, read_table, texts_of
+from .batches import map_batches, read_table, start_task, texts_of
 
 # kind: (pattern, group that must be long enough, its least length), in reporting order
 KINDS = {
@@ -30,7 +31,14 @@ ORDER = {kind: n for n, kind in enumerate(KINDS)}
 URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\U([0-9A-Fa-f]{8})|\\x([0-9A-Fa-f]{2})")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
-# What one compressed layer may expand to; a larger one is reported, not unwrapped.
+# Base64 as mail and command-line tools wrap it: full lines of one width, then a last one.
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/]{76}\r?\n|[A-Za-z0-9+/]{64}\r?\n)+[A-Za-z0-9+/]*={0,2}")
+# A run may begin with a path or a name; the encoded part can start after any of these.
+JOINTS = re.compile(r"[/_+-]")
+CONTROL = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f]")
+# How gzip, zlib, bzip2 and xz data begin.
+PACKED = (b"\x1f\x8b\x08", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda", b"BZh", b"\xfd7zXZ")
+# What one compressed layer may expand to; a larger one is reported and masked whole, not unwrapped.
 LAYER_BYTES = 64 << 20
 
 
@@ -107,40 +115,62 @@ def decode_base64(run: str, limit: int) -> tuple[str, bool] | None:
         text = data.decode()
     except (binascii.Error, UnicodeDecodeError):
         return None
-    return (text, packed) if all(c.isprintable() or c in "\t\r\n" for c in text) else None
+    return None if CONTROL.search(text) else (text, packed)
 
 
-def find_secrets(text: str, limit: int = LAYER_BYTES) -> tuple[list, list, bool]:
-    """(spans in the plain text, further spans from decoded layers, whether every layer was read)."""
+def may_start(run: str, at: int) -> bool:
+    """Whether the first bytes from a place in a base64 run are text or the start of packed data."""
+    head = run[at:at + 64].replace("-", "+").replace("_", "/")
+    data = base64.b64decode(head[:len(head) // 4 * 4])
+    if data.startswith(PACKED):
+        return True
+    try:
+        return not CONTROL.search(codecs.getincrementaldecoder("utf-8")().decode(data))
+    except UnicodeDecodeError:
+        return False
+
+
+def unwrap(run: str, limit: int) -> tuple[int, str, bool] | None:
+    """Where the encoded part of a base64 run starts, its text, and whether it was packed."""
+    if inner := decode_base64(run, limit):
+        return 0, *inner
+    for joint in JOINTS.finditer(run, 0, len(run.rstrip("=")) - 16):
+        if may_start(run, joint.end()) and (inner := decode_base64(run[joint.end():], limit)):
+            return joint.end(), *inner
+    return None
+
+
+def find_secrets(text: str, limit: int = LAYER_BYTES) -> tuple[list, list, list]:
+    """(spans in the plain text, further spans from decoded layers, spans of layers too large to read)."""
     base = sorted(scan(text), key=lambda s: (s[1], ORDER[s[0]], s[2]))
     if not ("%" in text or "\\" in text or BASE64.search(text)):
-        return base, [], True
-    known, extra, complete = set(base), set(), True
+        return base, [], []
+    known, extra, unread = set(base), set(), []
     # equal content counts again wherever else in the text it stands
     work, seen = [Layer(text, range(len(text)), range(1, len(text) + 1))], {(text, 0, len(text))}
     while work:
         layer = work.pop()
         found = [layer.replaced(URL, decode_url), layer.replaced(UNICODE, decode_unicode)]
-        for m in BASE64.finditer(layer.text):
+        for m in [*BASE64.finditer(layer.text), *WRAPPED.finditer(layer.text)]:
+            run = "".join(m[0].split())
+            start, end = m.span()
             try:
-                inner = decode_base64(m[0], limit)
+                inner = unwrap(run, limit)
             except ValueError:
-                complete = False
+                unread.append(("unread", layer.starts[start], layer.ends[end - 1]))
                 continue
             if inner:
-                content, packed = inner
-                start, end = m.span()
-                whole = (layer.starts[start], layer.ends[end - 1])
-                if packed:
-                    found.append(Layer(content, [whole[0]] * len(content), [whole[1]] * len(content)))
+                at, content, packed = inner
+                if packed or len(run) < end - start:
+                    found.append(Layer(content, [layer.starts[start + at]] * len(content), [layer.ends[end - 1]] * len(content)))
                 else:
-                    found.append(base64_layer(layer, start, end, content))
+                    found.append(base64_layer(layer, start + at, end, content))
         for new in found:
             if new and new.text and (place := (new.text, new.starts[0], new.ends[-1])) not in seen:
                 seen.add(place)
                 work.append(new)
                 extra |= {(kind, new.starts[a], new.ends[b - 1]) for kind, a, b in scan(new.text)} - known
-    return base, sorted(extra, key=lambda s: (s[1], ORDER[s[0]], s[2])), complete
+    return base, sorted(extra, key=lambda s: (s[1], ORDER[s[0]], s[2])), unread
 
 
 def base64_layer(layer: Layer, start: int, end: int, content: str) -> Layer:
@@ -176,7 +206,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
                    "base": [joined(base) for base, _, _ in rows],
                    "spans": [joined(sorted(base + extra, key=lambda s: (s[1], ORDER[s[0]], s[2])))
                              for base, extra, _ in rows],
-                   "complete": [complete for _, _, complete in rows]}
+                   "complete": [not unread for _, _, unread in rows]}
 
     return map_batches(docs.select("doc_id", "text"), find,
                        "doc_id bigint,n_assign bigint,n_access bigint,n_hex bigint,base string,spans string,"
@@ -186,11 +216,13 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in its text replaced by ``mask``; all columns and rows stay.
 
-    Overlapping spans become one mask. ``n_chars`` follows the text where that column exists.
+    Overlapping spans become one mask. Null texts stay null and empty ones empty; repeated rows are
+    treated alike. ``n_chars`` follows the text where that column exists.
     """
 
     @F.pandas_udf("string")
     def masked(texts):
+        start_task()
         return texts.map(lambda text: None if text is None else hide(text, mask))
 
     out = docs.withColumn("text", masked("text"))
@@ -199,9 +231,9 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
 
 
 def hide(text: str, mask: str) -> str:
-    base, extra, _ = find_secrets(text)
+    base, extra, unread = find_secrets(text)
     out, last = [], 0
-    for _, start, end in sorted(base + extra, key=lambda s: s[1:]):
+    for _, start, end in sorted(base + extra + unread, key=lambda s: s[1:]):
         if start >= last:
             out += [text[last:start], mask]
         last = max(last, end)

@@ -10,6 +10,7 @@ import gzip
 import math
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -149,14 +150,29 @@ def test_benchmark_matches(spark, docs, texts, block_words):
 def test_secrets_in_layers():
     hidden = "password=abc123xyz"
     packed = base64.b64encode(gzip.compress(hidden.encode())).decode()
-    for text in ("see " + base64.b64encode(hidden.encode()).decode(), f"see {packed} end", "x password%3Dabc123xyz",
+    plain = base64.b64encode(hidden.encode()).decode()
+    wrapped = base64.encodebytes((hidden + " and more words " * 12).encode()).decode()
+    for text in (f"https://x.example/cb/{plain}", f"id-{plain}", f"mail:\n{wrapped}", "see " + base64.b64encode(
+            f"new\u00a0{hidden}".encode()).decode(), "see " + base64.b64encode(hidden.encode()).decode(), f"see {packed} end", "x password%3Dabc123xyz",
                  "x password\\u003dabc123xyz"):
-        base, extra, complete = secret_scan.find_secrets(text)
-        assert not base and [kind for kind, _, _ in extra] == ["assign"] and complete
+        base, extra, unread = secret_scan.find_secrets(text)
+        assert not base and {kind for kind, _, _ in extra} == {"assign"} and not unread
     assert secret_scan.find_secrets("secret: short token=abcdef")[0] == [("assign", 14, 26)]
     assert secret_scan.hide("a token=abcdef b", "*") == "a * b"
 
 
+def test_layers_too_large_to_read_are_masked_whole():
+    packed = base64.b64encode(gzip.compress(b"x" * 5000 + b" password=abc123xyz")).decode()  # made up for the test
+    base, extra, unread = secret_scan.find_secrets(f"a {packed} b", limit=1000)
+    assert not base and not extra and unread == [("unread", 2, 2 + len(packed))]
+
+
+def test_random_bytes_in_base64_are_read_quickly():
+    run = base64.b64encode(random.Random(3).randbytes(1_000_000)).decode()
+    started = time.perf_counter()
+    assert secret_scan.find_secrets(run)[1] == [] and time.perf_counter() - started < 10
+
+
 def test_every_copy_of_an_encoded_secret_is_found():
     run = base64.b64encode(b"password=abc123xyz").decode()  # made up for the test
     assert secret_scan.hide(f"one {run} two {run} end", "*").count("*") == 2
@@ -191,6 +207,17 @@ def test_page_text(spark):
     assert found == {0: "A & B\n\none two three\n\nfour", 1: "", 2: "", **{n: f"text {n}" for n in range(3, 9)}}
 
 
+@pytest.mark.parametrize("page, blocks", [
+    ("<body><script>for(i=0;i<n;i++){}</script><article><p>one</p></article>", ["one"]),
+    ("<body class='has-sidebar'><div class='wrap sidebar'><article class='post comments-open'><p>one</p></article></div>", ["one"]),
+    ("<main><p>one</p><article class='comment'>two</article></main>", ["one"]),
+    ("<p>one <a " + "x='1' " * 200_000, ["one"]),
+    ("<p>a < b & c</p>" + "<a " * 100_000, ["a < b & c"]),
+])
+def test_unusual_pages(page, blocks):
+    assert [text for _, aside, _, text in html_text.blocks_of(page) if not aside] == blocks
+
+
 def test_katz_weights_add_up():
     counts = np.array([1] * 50 + [2] * 20 + [3] * 9 + [4] * 6 + [5] * 4 + [6] * 3 + [40])
     n = np.bincount(counts, minlength=7)[1:7].tolist()
