@@ -23,7 +23,7 @@ from .batches import map_batches, read_table, texts_of
 MARKUP = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[|\]\]>|<[!?][^>]*>|<(/?)([A-Za-z][A-Za-z0-9:-]*)"
                     r"((?:[^<>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)>", re.S)
 # A tag that the page ends in.
-CUT_OFF = re.compile(r"<[/!?A-Za-z][^<>]*\Z")
+CUT_OFF = re.compile(r"<[/!?A-Za-z][^>]*\Z")
 NAME = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 RAW = frozenset("script style textarea title noscript template iframe svg math select".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
