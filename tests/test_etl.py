@@ -7,10 +7,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from benchmart.functions.text import strip
 from benchmart.plans import dimensions, etl
 from benchmart.plans.store import Warehouse
 from benchmart.schemas import FACT_BENCHMARK, RAW_ROWS
 from benchmart.sources.tables import Tables
+from benchmart.sources.workbooks import scan_raw_workbooks
 
 from .conftest import scale_dir
 
@@ -145,13 +147,12 @@ def test_upserted_dimensions_resolve_every_named_row(spark, tables):
     wh = new_warehouse(spark)
     res = etl.run_etl(spark, wh, tables.table("bench_raw"), tables.table("bench_files"), dims)
     assert res.status == "ok"
-    reasons = {r.reason: r.n for r in wh.read("raw_rejects").groupBy("reason").agg(F.count("*").alias("n")).collect()}
     # rows still unresolved are exactly those whose key text is missing or blank
-    blank = tables.table("bench_raw").where(
-        F.col("algoritmo").isNull() | (F.trim("algoritmo") == "") | F.col("operacao").isNull()
-        | F.col("Provedor").isNull() | F.col("processador").isNull())
-    if not blank.limit(1).count():
-        assert not any(k.startswith("unresolved") for k in reasons)
+    unresolved = wh.read("raw_rejects").where(F.col("reason").startswith("unresolved")).select("source_file", "row_index")
+    names = [F.coalesce(strip(c), F.lit("")) for c in ("algoritmo", "operacao", "Provedor", "processador")]
+    scanned = scan_raw_workbooks(tables.table("bench_raw"), tables.table("bench_files"))
+    blank = scanned.where(F.array_contains(F.array(*names), "")).select("source_file", "row_index")
+    assert unresolved.exceptAll(blank).count() == 0 and blank.exceptAll(unresolved).count() == 0
     before = etl.run_etl(spark, new_warehouse(spark), tables.table("bench_raw"), tables.table("bench_files"),
                          dims_of(tables))
     assert res.rows_loaded >= before.rows_loaded
