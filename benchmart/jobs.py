@@ -13,14 +13,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import (classify, costs, extended, filters, history, keys, kpis, migration, panels, quality, raw, repairs, star,
-                        trends, warehouse)
+from .operators import (classify, costs, extended, filters, history, keys, kpis, migration, panels, quality, raw, reliability, repairs,
+                        star, trends, warehouse)
 from .operators.flatten import star_flatten_inner
-from .plans import dimensions, etl, export, increment, load, report
+from .plans import dimensions, etl, export, increment, load, members, report
 from .plans.store import Warehouse
 from .session import materialize, new_run_dir
 from .sources import workbooks
-from .sources.tables import Tables
+from .sources.tables import DIMENSIONS, Tables
 
 
 def warehouse_flat(spark: SparkSession, root: str, keep_key: bool = False) -> DataFrame:
@@ -600,6 +600,38 @@ QUALITY_METRICS_SQL = etl.CLASSIFIED_SQL + quality.QUALITY_METRICS_BODY_SQL
 LOAD_INCREMENT_SQL = etl.CLASSIFIED_SQL + increment.LOAD_INCREMENT_BODY_SQL
 
 
+# ---- care of the warehouse, reliability of measurements --------------------------------------
+
+def merge_duplicate_members_job(spark: SparkSession, root: str) -> DataFrame:
+    """All facts after duplicate dimension members were merged; facts and dimensions are replaced together."""
+    t = Tables(spark, root)
+    merged = members.merge_duplicate_members(t.fact, {n: t.table(n) for n in DIMENSIONS})
+    star_version = Warehouse(spark, new_run_dir(spark, "warehouse")).write_together("star", merged)
+    return spark.read.parquet(f"{star_version}/fact_benchmark")
+
+
+def screen_outliers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Measurements far outside the usual latency of equal work; the others become a clean fact table."""
+    fact = Tables(spark, root).fact
+    flagged = reliability.with_outlier_flag(fact)
+    outliers = flagged.where("is_outlier").select("sk_benchmark", "latencia_ms", "n", "median_ms", "lower_ms", "upper_ms")
+    version = Warehouse(spark, new_run_dir(spark, "warehouse")).write_together("screened", {
+        "fact_benchmark": flagged.where("not is_outlier").select(*fact.columns), "quarantine": outliers})
+    return spark.read.parquet(f"{version}/quarantine")
+
+
+def measurement_plan_job(spark: SparkSession, root: str) -> DataFrame:
+    """Measurements still missing per algorithm, operation and machine."""
+    t = Tables(spark, root)
+    return reliability.measurement_plan(t.fact, t.table("dim_hardware"))
+
+
+def ranking_confidence_job(spark: SparkSession, root: str) -> DataFrame:
+    """Algorithms ranked per machine and operation, with the probability of really being the fastest."""
+    t = Tables(spark, root)
+    return reliability.ranking_confidence(t.fact, t.table("dim_algorithm"))
+
+
 # ---- star workbooks ----------------------------------------------------------------------
 
 def latest_snapshot_job(spark: SparkSession, root: str) -> DataFrame:

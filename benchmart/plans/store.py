@@ -71,6 +71,17 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(p)
         return p
 
+    def write_together(self, name: str, tables: dict[str, DataFrame]) -> str:
+        """Write several tables as one version of ``name``: readers see all of them replaced or none.
+
+        They lie in folders of the version, named as in ``tables``; :meth:`path` gives the version.
+        """
+        staging = self.staging_path(name)
+        for table, df in tables.items():
+            df.write.parquet(f"{staging}/{table}")
+        self._fs.create(self._Path(staging, "_SUCCESS")).close()
+        return self.promote(staging, name)
+
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to an append-only table (a log), one committed file set per call."""
         df.write.mode("append").parquet(f"{self.root}/{name}/log")

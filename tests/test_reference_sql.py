@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from benchmart import jobs
-from benchmart.operators import (classify, extended, filters, flatten, history, keys, kpis, migration, panels, raw, star,
-                                 warehouse)
-from benchmart.plans import dimensions, etl, export, load
+from benchmart.operators import (classify, extended, filters, flatten, history, keys, kpis, migration, panels, raw, reliability,
+                                 star, warehouse)
+from benchmart.plans import dimensions, etl, export, load, members
 from benchmart.sources import workbooks
 
 from .conftest import assert_matches_sql, data_dir, duck
@@ -105,6 +105,9 @@ CASES = {
     "latency_regressions": (jobs.latency_regressions_job, jobs.LATENCY_REGRESSIONS_SQL),
     "migration_plan": (jobs.migration_plan_job, migration.MIGRATION_PLAN_SQL),
     "fact_history": (jobs.fact_history_job, history.FACT_HISTORY_SQL),
+    "merge_duplicate_members": (jobs.merge_duplicate_members_job, members.MERGE_DUPLICATE_MEMBERS_SQL),
+    "screen_outliers": (jobs.screen_outliers_job, reliability.SCREEN_OUTLIERS_SQL),
+    "measurement_plan": (jobs.measurement_plan_job, reliability.MEASUREMENT_PLAN_SQL),
     "export_star": (jobs.export_star_job, export.EXPORT_STAR_SQL),
     "vcpu_demand": (jobs.vcpu_demand_job, jobs.VCPU_DEMAND_SQL),
 }
