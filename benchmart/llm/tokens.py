@@ -2,8 +2,9 @@
 
 Texts repeat their words, so each task encodes a word once and looks it up afterwards.
 That gives the ids of the whole text because neither kind of vocabulary file used here
-joins characters across a single space between two words; texts with other white space
-around a space are encoded whole.
+joins characters across a single space between two words. If white space has ids of its own,
+texts with other white space around a space are encoded whole; if it has none, it only
+separates words.
 """
 
 from __future__ import annotations
@@ -37,9 +38,12 @@ class Known(dict):
     def __missing__(self, word: str) -> bytes | None:
         """The ids of a new word, or None if its white space could join with its neighbours'."""
         if m := SIMPLE.fullmatch(word):
-            ids = self[m[1]] + self.tokenizer.plain[m[2]] if m[2] else self.tokenizer.letters(self.space, word)
+            small = word.lower() if self.tokenizer.lower else word
+            ids = (self[m[1]] + self.tokenizer.plain[m[2]] if m[2] else
+                   self[small] if small != word else self.tokenizer.letters(self.space, word))
         else:
-            ids = self.tokenizer.ids(self.space + word) if word and word == word.strip() else None
+            whole = not self.tokenizer.spaces or word and word == word.strip()
+            ids = self.tokenizer.ids(self.space + word) if whole else None
         if len(self) < CACHE_WORDS:
             self[word] = ids
         return ids
@@ -64,12 +68,14 @@ class WordIds:
 
     def letters(self, space: str, word: str) -> bytes:
         """The ids of plain Latin letters, straight from the merge table."""
-        text = (space if self.spaces else "") + (word.lower() if self.lower else word)
-        tokens = self.model.tokenize(text.encode().decode("latin-1").translate(self.alphabet))
+        text = space if self.spaces else ""
+        tokens = self.model.tokenize((text + word).encode().decode("latin-1").translate(self.alphabet))
         return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text as little-endian 32-bit integers."""
+        if not self.spaces:
+            return b"".join(map(self.plain.__getitem__, text.replace("\n", " ").split(" ")))
         first, *rest = text.split(" ")
         try:
             return b"".join([self.plain[first], *map(self.spaced.__getitem__, rest)])
