@@ -68,8 +68,10 @@ class WordIds:
 
     def letters(self, space: str, word: str) -> bytes:
         """The ids of plain Latin letters, straight from the merge table."""
-        text = space if self.spaces else ""
-        tokens = self.model.tokenize((text + word).encode().decode("latin-1").translate(self.alphabet))
+        text = space + word if self.spaces else word
+        if space or not word.isascii():  # letters of ASCII are written as they are
+            text = text.encode().decode("latin-1").translate(self.alphabet)
+        tokens = self.model.tokenize(text)
         return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
 
     def encode(self, text: str) -> bytes:

@@ -296,3 +296,29 @@ def test_decontamination_judges_each_text_for_itself(spark):
     kept = decontamination.decontaminate(docs, spark.createDataFrame([("q", passage)], "item_id string, text string"))
     assert sorted(map(repr, kept.collect())) == sorted(
         [f"Row(doc_id={n}, text={t!r})" for n, t in ((1, clean), (None, clean), (2, None))])
+
+
+def made_up_page(number: int, main: str, prose: int = 3) -> str:
+    """An invented page without class names; everything around its prose is template or links."""
+    prose_blocks = "".join(f"<p>Story {number} goes on with sentence {i} and <a href='/s'>one link</a>.</p>" for i in range(prose))
+    notice = "<dl><dd>We changed our terms</dd></dl>" if number % 2 else ""
+    return (f"<html><body><div><span>Daily Paper</span></div>{notice}<table><tr><td><a href='/{number}'>Other story {number * 7}</a></td>"
+            f"</tr></table><{main}><h1>Story {number}</h1><p>Same opening line.</p>{prose_blocks}<div>Tell a friend</div></{main}>"
+            "<div><span>All rights reserved</span></div></body></html>")
+
+
+@pytest.mark.parametrize("main, opening", [("section", []), ("article", ["Same opening line."])])
+def test_templates_leave_the_slots(spark, main, opening):
+    """Repeated text, notices on some pages and link lists go, with and without a marked main part."""
+    rows = [(i, f"http://paper.example/{i}", made_up_page(i, main, 1 + i % 4)) for i in range(12)]
+    found = {r.page_id: r.text.split("\n\n") for r in html_text.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: [f"Story {i}", *opening, *(f"Story {i} goes on with sentence {k} and one link." for k in range(1 + i % 4))]
+                     for i in range(12)}
+
+
+def test_copies_of_a_page_make_no_template(spark):
+    page = made_up_page(1, "section")
+    rows = [(i, "http://copy.example/", page) for i in range(9)]
+    texts = {r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert len(texts) == 1 and "Story 1 goes on" in texts.pop()
