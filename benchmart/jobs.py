@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from .operators import (classify, costs, extended, filters, history, keys, kpis, migration, panels, quality, raw, reliability, repairs,
                         star, trends, warehouse)
 from .operators.flatten import star_flatten_inner
-from .plans import dimensions, etl, export, increment, load, members, report
+from .plans import dimensions, etl, export, increment, load, members, release, report
 from .plans.store import Warehouse
+from .schemas import FACT_BENCHMARK
 from .session import materialize, new_run_dir
 from .sources import workbooks
 from .sources.tables import DIMENSIONS, Tables
@@ -610,6 +611,18 @@ def merge_duplicate_members_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{star_version}/fact_benchmark")
 
 
+def release_facts_job(spark: SparkSession, root: str) -> DataFrame:
+    """The facts after a full load that replaces them only if no algorithm disappears from a machine."""
+    t = Tables(spark, root)
+    production, staged = [Warehouse(spark, new_run_dir(spark, name)) for name in ("warehouse", "candidate")]
+    production.write("fact_benchmark", t.fact)
+    result = etl.run_etl(spark, staged, t.table("bench_raw"), t.table("bench_files"), _dims(t))
+    if result.status != "ok":
+        raise RuntimeError(result.message)
+    release.release_facts(production, staged.read("fact_benchmark", FACT_BENCHMARK), t.table("dim_algorithm"), t.table("dim_hardware"))
+    return production.read("fact_benchmark")
+
+
 def screen_outliers_job(spark: SparkSession, root: str) -> DataFrame:
     """Measurements far outside the usual latency of equal work; the others become a clean fact table."""
     fact = Tables(spark, root).fact

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from benchmart import jobs
-from benchmart.plans import export
+from benchmart.plans import etl, export
+from benchmart.sources.tables import DIMENSIONS, Tables
 
 from .conftest import scale_dir
 
@@ -64,8 +65,16 @@ def test_scans_read_only_needed_columns(spark, root):
     assert fact_scan and "latencia_ms" not in fact_scan[0].split("ReadSchema")[-1]
 
 
-@pytest.mark.parametrize("name", ["kem_ranking_job", "apply_filters_job", "run_etl_job", "batch_dashboard_requests_job",
+@pytest.mark.parametrize("name", ["kem_ranking_job", "apply_filters_job", "batch_dashboard_requests_job",
                                   "load_flat_job", "cloud_cost_job"])
 def test_no_python_in_plans(spark, root, name):
     p = plan_text(getattr(jobs, name)(spark, root))
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p and "MapInPandas" not in p
+
+
+def test_no_python_in_the_load(spark, root):
+    """The load's result is a finished table, so its steps are looked at before they are written."""
+    t = Tables(spark, root)
+    classified = etl.classify_raw(t.table("bench_raw"), t.table("bench_files"), {n: t.table(n) for n in DIMENSIONS})
+    p = plan_text(classified)
+    assert "bench_raw" in p and "BatchEvalPython" not in p and "ArrowEvalPython" not in p and "MapInPandas" not in p

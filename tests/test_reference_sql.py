@@ -7,7 +7,7 @@ import pytest
 from benchmart import jobs
 from benchmart.operators import (classify, extended, filters, flatten, history, keys, kpis, migration, panels, raw, reliability,
                                  star, warehouse)
-from benchmart.plans import dimensions, etl, export, load, members
+from benchmart.plans import dimensions, etl, export, load, members, release
 from benchmart.sources import workbooks
 
 from .conftest import assert_matches_sql, data_dir, duck
@@ -106,6 +106,7 @@ CASES = {
     "migration_plan": (jobs.migration_plan_job, migration.MIGRATION_PLAN_SQL),
     "fact_history": (jobs.fact_history_job, history.FACT_HISTORY_SQL),
     "merge_duplicate_members": (jobs.merge_duplicate_members_job, members.MERGE_DUPLICATE_MEMBERS_SQL),
+    "release_facts": (jobs.release_facts_job, release.RELEASE_FACTS_SQL),
     "screen_outliers": (jobs.screen_outliers_job, reliability.SCREEN_OUTLIERS_SQL),
     "measurement_plan": (jobs.measurement_plan_job, reliability.MEASUREMENT_PLAN_SQL),
     "export_star": (jobs.export_star_job, export.EXPORT_STAR_SQL),
