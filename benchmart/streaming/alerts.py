@@ -1,7 +1,7 @@
 """Latency alerts while workbooks arrive: per day, algorithm and operation.
 
-Every batch stores the counts of its new rows under its own number, so a batch that is run again
-replaces its counts instead of adding to them. The current table is the sum over all batches.
+Every batch stores its new rows and their counts under its own number, so a batch that is run again
+replaces them instead of adding to them. A workbook that comes again is compared with its stored rows. The current table is the sum over all batches.
 An alert is written by the batch in which it first becomes true, and never again.
 """
 
@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import to_num
-from ..operators.keys import lookup_keys
+from ..operators.keys import LINEAGE, lookup_keys
 from ..schemas import RAW_ROWS, RAW_SHEET_NAME
-from ..session import broadcast_if_small, exists
+from ..session import broadcast_if_small, exists, materialize, release
 from ..session import checkpoint as cut_lineage
 from ..sources.workbooks import raw_workbook_files
 
@@ -23,18 +23,36 @@ ONE_IN = 100
 SERIES = ["sk_algorithm", "sk_operation"]
 
 
-def count_latencies(rows: DataFrame, dims: dict[str, DataFrame], limit_ms: float) -> DataFrame:
-    """Per workbook, algorithm and operation: measurements, slow ones and failed ones.
+def known_latencies(rows: DataFrame, dims: dict[str, DataFrame], limit_ms: float) -> DataFrame:
+    """Every row, once, whose algorithm, operation and machine are known: is its latency valid, is it slow.
 
-    Only rows whose algorithm, operation and machine are known count. A latency that is
-    missing, unreadable or negative is a failed measurement.
+    A latency that is missing, unreadable or negative is a failed measurement.
     """
     keys = lookup_keys(rows, dims["dim_algorithm"], dims["dim_operation"], dims["dim_hardware"], keep=["latencia_ms"])
     known = keys.where("sk_algorithm is not null and sk_operation is not null and sk_hardware is not null")
     ms = to_num("latencia_ms")
     valid = F.coalesce(ms >= 0, F.lit(False))
-    return known.groupBy("source_file", *SERIES).agg(
-        F.count_if(valid).alias("n"), F.count_if(valid & (ms > limit_ms)).alias("n_slow"), F.count_if(~valid).alias("n_failed"))
+    return known.select(*LINEAGE, *SERIES, valid.alias("valid"), (valid & (ms > limit_ms)).alias("slow")).dropDuplicates(LINEAGE)
+
+
+def count_latencies(latencies: DataFrame) -> DataFrame:
+    """Per workbook, algorithm and operation: measurements, slow ones and failed ones."""
+    return latencies.groupBy("source_file", *SERIES).agg(
+        F.count_if("valid").alias("n"), F.count_if("slow").alias("n_slow"), F.count_if(~F.col("valid")).alias("n_failed"))
+
+
+def not_counted_yet(latencies: DataFrame, output: str, batch_id: int) -> DataFrame:
+    """``latencies`` without the rows of earlier batches; these are read only if a workbook comes again."""
+    spark = latencies.sparkSession
+    if not exists(spark, f"{output}/counts"):
+        return latencies
+    earlier = F.col("batch") < batch_id
+    workbooks = cut_lineage(latencies.select("source_file").distinct().join(
+        spark.read.parquet(f"{output}/counts").where(earlier), "source_file", "left_semi"))
+    if workbooks.isEmpty():
+        return latencies
+    counted = spark.read.parquet(f"{output}/rows").where(earlier).join(broadcast_if_small(workbooks), "source_file", "left_semi")
+    return latencies.join(counted.select(*LINEAGE), LINEAGE, "left_anti")
 
 
 def daily_alerts(counts: DataFrame, files: DataFrame, sheet: str = RAW_SHEET_NAME) -> DataFrame:
@@ -57,17 +75,20 @@ def latency_alerts_stream(spark: SparkSession, landing: str, files_path: str, di
     stream = (spark.readStream.schema(RAW_ROWS).option("maxFilesPerTrigger", files_per_batch)
               .option("maxFileAge", "3650d").parquet(landing).select("source_file", "row_index", "algoritmo", "operacao", "Provedor",
                                                                      "processador", "latencia_ms"))
-    unique = stream.dropDuplicates(["source_file", "row_index"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        count_latencies(batch, dims, limit_ms).write.mode("overwrite").parquet(f"{output}/counts/batch={batch_id}")
+        rows = f"{output}/rows/batch={batch_id}"
+        latencies = materialize(known_latencies(batch, dims, limit_ms), "latencies")
+        not_counted_yet(latencies, output, batch_id).write.mode("overwrite").parquet(rows)
+        release(latencies)
+        count_latencies(spark.read.parquet(rows)).write.mode("overwrite").parquet(f"{output}/counts/batch={batch_id}")
         new = read_alerts(spark, output, files_path, batch_id).where("alert").drop("alert")
         if exists(spark, f"{output}/alerts"):
             before = spark.read.parquet(f"{output}/alerts").where(F.col("batch") < batch_id)
             new = new.join(before.select("day", *SERIES), ["day", *SERIES], "left_anti")
         cut_lineage(new).write.mode("overwrite").parquet(f"{output}/alerts/batch={batch_id}")
 
-    writer = unique.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

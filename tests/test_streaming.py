@@ -8,7 +8,7 @@ import tempfile
 
 from benchmart.plans.etl import ETL_LOG, etl_run_summary
 from benchmart.schemas import RAW_ROWS
-from benchmart.streaming.alerts import latency_alerts_stream, read_alerts, written_alerts
+from benchmart.streaming.alerts import latency_alerts_stream, not_counted_yet, read_alerts, written_alerts
 from benchmart.streaming.etl_status import etl_run_status_stream, read_status
 from benchmart.streaming.ingest import ingest_raw_stream, read_ingested
 
@@ -112,3 +112,15 @@ def test_alerts_survive_a_restart_and_are_written_once(spark):
     spark.createDataFrame(listing[2:], FILES).write.mode("append").parquet(f"{base}/files")
     assert arrive(3, [raw_row("b.xlsx", 201, "ML-KEM-512", "encap", "1")])[3] == (1, 1, 1, True)
     assert written() == [(0, 2, 1), (3, 3, 1)]
+
+
+def test_alerts_read_stored_rows_only_of_workbooks_that_come_again(spark, tmp_path):
+    known = spark.createDataFrame([("a.xlsx", 1), ("a.xlsx", 2), ("b.xlsx", 1)], "source_file string, row_index long")
+    out = str(tmp_path / "out")
+    assert not_counted_yet(known, out, 0) is known
+    for table in ("rows", "counts"):
+        known.where("row_index = 1").write.parquet(f"{out}/{table}/batch=0")
+    new = spark.createDataFrame([("c.xlsx", 1)], known.schema)
+    assert not_counted_yet(new, out, 1) is new  # no join with rows of other workbooks
+    assert [tuple(r) for r in not_counted_yet(known, out, 1).collect()] == [("a.xlsx", 2)]
+    assert not_counted_yet(known, out, 0).count() == 3  # a batch that is run again doesn't count itself
