@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -153,11 +154,14 @@ def _fits(x, sql_type: str):
     return x
 
 
-def measure_columns(raw: DataFrame):
-    """(fact column, parsed double, typed value) for the six measures of the load."""
+def measure_columns(raw: DataFrame, parse: Callable[[str], Column] = to_num):
+    """(fact column, parsed double, typed value) for the six measures of the load.
+
+    ``parse`` is ``F.col`` for columns that :func:`to_num` has parsed already.
+    """
     out = []
     for header, fact_col, sql_type in FACT_MEASURES:
-        parsed = to_num(header) if header in raw.columns else F.lit(None).cast("double")
+        parsed = parse(header) if header in raw.columns else F.lit(None).cast("double")
         out.append((fact_col, parsed, _fits(parsed, sql_type)))
     return out
 

@@ -128,6 +128,8 @@ def classify_raw(raw_rows: DataFrame, files: DataFrame, dims: dict[str, DataFram
                  with_names: bool = False) -> DataFrame:
     """Classify raw rows in one plan: lookups are broadcast joins, the measures a projection.
 
+    The text of every measure is parsed once, before the joins; types and checks use the number.
+
     ``with_names`` adds the stripped names that were looked up and whether a measure is out of range.
     """
     scanned = scan_raw_workbooks(raw_rows, files, columns=CLASSIFY_HEADERS)
@@ -135,16 +137,16 @@ def classify_raw(raw_rows: DataFrame, files: DataFrame, dims: dict[str, DataFram
     k = scanned.select(*LINEAGE, strip("algoritmo").alias("_alg"), lower_strip("operacao").alias("_op"),
                        strip("Provedor").alias("_prov"), strip("processador").alias("_cpu"),
                        F.col("latencia_ms").alias("_latency_text"),
-                       *[F.col(h_) for h_ in ("payload_kb", "latencia_ms", "tamanho_chave_bytes", "iteracoes",
-                                              "vs_classico_pct", "overhead_hibrido_pct")])
+                       *[to_num(h_).alias(h_) for h_ in ("payload_kb", "latencia_ms", "tamanho_chave_bytes", "iteracoes",
+                                                         "vs_classico_pct", "overhead_hibrido_pct")])
     j = (k.join(a, k["_alg"] == a["_a"], "left").join(o, k["_op"] == o["_o"], "left")
           .join(h, (k["_prov"] == h["_p"]) & (k["_cpu"] == h["_c"]), "left"))
-    cols = measure_columns(j)
+    cols = measure_columns(j, parse=F.col)
     bad_range = None
     for _, p, t in cols:
         c = p.isNotNull() & t.isNull()
         bad_range = c if bad_range is None else (bad_range | c)
-    latency = to_num("latencia_ms")
+    latency = F.col("latencia_ms")
     reason = (F.when(F.col("sk_algorithm").isNull(), F.lit("unresolved_algorithm"))
               .when(F.col("sk_operation").isNull(), F.lit("unresolved_operation"))
               .when(F.col("sk_hardware").isNull(), F.lit("unresolved_hardware"))

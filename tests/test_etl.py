@@ -163,3 +163,8 @@ def test_failed_start_up_load_gives_a_warning(spark, tables):
     with pytest.warns(RuntimeWarning, match="start-up load failed"):
         assert etl.bootstrap_if_empty(spark, new_warehouse(spark), None, broken, tables.table("bench_files"),
                                       dims_of(tables)).count() == 0
+
+
+def test_the_load_parses_each_measure_once(tables):
+    classified = etl.classify_raw(tables.table("bench_raw"), tables.table("bench_files"), dims_of(tables))
+    assert classified._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 6
