@@ -67,39 +67,3 @@ def number_in_file_order(df: DataFrame, file_col: str = "source_file", index_col
     return (tagged.withColumn("_row", F.row_number().over(within)).join(offsets, [file_col, "_bucket"])
             .withColumn(name, (F.col("_off") + F.col("_row") + (start - 1)).cast("bigint"))
             .drop("_bucket", "_off", "_row"))
-
-
-def count_before(values: DataFrame, queries: DataFrame, groups: Sequence[str],
-                 tiebreak: str) -> tuple[DataFrame, DataFrame]:
-    """Exact rank lookups of query points among grouped values, without per-group tasks.
-
-    ``values`` has ``groups``, ``_v`` and the ``tiebreak`` column; ``queries`` has
-    ``groups``, ``_v``, ``_qid`` and ``_strict`` (True: count values < point; False:
-    count values <= point). Values and points are range-partitioned and sorted together
-    on (group, value, kind), so even a group holding a third of all values is spread
-    over many tasks; a point's count is the values of its group in earlier partitions
-    (a table of one row per partition and group) plus those before it in its own.
-
-    Returns ``(queries with _before, values with _rank)``, ranks 1-based in
-    (value, tiebreak) order within the group.
-    """
-    groups = list(groups)
-    vals = values.select(*groups, F.col("_v").cast("double").alias("_v"), F.lit(1).alias("_kind"),
-                         F.col(tiebreak).cast("bigint").alias("_tb"), F.lit(None).cast("bigint").alias("_qid"))
-    kind = F.when(F.col("_strict"), F.lit(0)).otherwise(F.lit(2))
-    pts = queries.select(*groups, F.col("_v").cast("double").alias("_v"), kind.alias("_kind"),
-                         F.lit(None).cast("bigint").alias("_tb"), F.col("_qid").cast("bigint").alias("_qid"))
-    order = groups + ["_v", "_kind", "_tb"]
-    u = vals.unionByName(pts).repartitionByRange(*order).sortWithinPartitions(*order)
-    t = checkpoint(u.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id(),
-                                  "_isv": (F.col("_kind") == 1).cast("int")}))
-    per = t.groupBy("_pid", *groups).agg(F.sum("_isv").alias("_cnt"))
-    prior = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per.select("_pid", *groups, F.coalesce(F.sum("_cnt").over(prior), F.lit(0)).alias("_off"))
-    inside = Window.partitionBy("_pid", *groups).orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
-    run = t.withColumn("_run", F.coalesce(F.sum("_isv").over(inside), F.lit(0)))
-    j = run.join(offsets, ["_pid", *groups])
-    before = (F.col("_off") + F.col("_run")).cast("bigint")
-    q = j.where(F.col("_kind") != 1).select(*groups, "_qid", "_v", before.alias("_before"))
-    v = j.where(F.col("_kind") == 1).select(*groups, "_v", F.col("_tb").alias(tiebreak), (before + 1).alias("_rank"))
-    return q, v

@@ -7,18 +7,22 @@ themselves, so it is computed in one grouped pass over the filtered rows.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.categories import SECURITY_ORDINAL, contains_any_ci, normalize_category
 from ..operators import filters, kpis, panels
 from ..operators.filters import CLEAR, CONTRACTS, PAYMENTS, Selection
-from ..operators.ordering import count_before
-from ..session import broadcast_if_small, materialize
+from ..session import materialize
 
 PANELS = ["kem_ranking", "security_vs_speed", "signature_comparison", "cloud_latency", "local_latency",
           "rsa_vs_mlkem"]
@@ -132,6 +136,12 @@ def report_panels(flat: DataFrame, selection: Selection, persist: bool = True) -
 
 # ---- saved requests in bulk -------------------------------------------------------------
 
+# Each saved list and the attribute it filters.
+LISTS = {"environments": "environment", "libraries": "library", "operations": "operation",
+         "environment_types": "environment_type", "processors": "processor", "operating_systems": "operating_system",
+         "crypto_types": "_category"}
+
+
 def _list(c: str) -> Column:
     """A saved list without NULL entries; NULL or empty means no filter."""
     return F.coalesce(F.filter(F.col(c), lambda x: x.isNotNull()), F.array().cast("array<string>"))
@@ -140,11 +150,8 @@ def _list(c: str) -> Column:
 def normalize_requests(requests: DataFrame) -> DataFrame:
     """Per request: the effective lists after presets, the range and the inferred preset."""
     preset = F.lower(F.col("preset"))
-    lists = {"environments": "environment", "libraries": "library", "operations": "operation",
-             "environment_types": "environment_type", "processors": "processor",
-             "operating_systems": "operating_system", "crypto_types": "crypto_type"}
     cols = {}
-    for c in lists:
+    for c in LISTS:
         given = _list(c)
         pay = F.array(*[F.lit(v) for v in getattr(PAYMENTS, c)]).cast("array<string>")
         con = F.array(*[F.lit(v) for v in getattr(CONTRACTS, c)]).cast("array<string>")
@@ -171,82 +178,159 @@ def _only(arr: Column, allowed: Column) -> Column:
     return (F.size(arr) > 0) & (F.size(F.array_except(arr, allowed)) == 0)
 
 
-def _member(arr: str, value: Column) -> Column:
-    return (F.size(arr) == 0) | F.coalesce(F.array_contains(arr, value), F.lit(False))
+# Different latencies that one task sorts, and range ends that it looks up among them.
+SLICE_LATENCIES = 250_000
+SLICE_ENDS = 20_000
+# What :func:`_visibility_rows` needs to know of a selection besides its number of rows.
+COUNTS = [*[f"n_{p}" for p in PANELS if p != "rsa_vs_mlkem"], "any_series", "any_rsa_kem"]
+REQUEST = ["_request", "request_id", "is_payments", "is_contracts"]
 
 
-def batch_dashboard_requests(flat: DataFrame, requests: DataFrame) -> DataFrame:
+@dataclass
+class LatencyIndex:
+    """The measured latencies, cut into slices of ascending values (:func:`index_latencies`).
+
+    ``cells`` has one row per combination of filterable attributes, so its size is bounded by the
+    dimensions. ``latencies`` has each different latency of a cell with its count and first row.
+    ``later`` sums up, per slice and cell, the latencies of all later slices in one row of the same form.
+    """
+
+    cells: pd.DataFrame
+    latencies: DataFrame
+    later: DataFrame
+    cuts: list[float]
+
+    def slice_of(self, df: DataFrame, column: str) -> DataFrame:
+        """``df`` with the number of the slice that a value belongs to; NaN is in the last one."""
+        return Bucketizer(splits=self.cuts, inputCol=column, outputCol="_slice", handleInvalid="keep").transform(df)
+
+
+def _panel_groups() -> dict[str, Column]:
+    """For each count of :func:`_visibility_rows`, the group in which a cell is shown, or NULL."""
+    flag = _flags(F.col("library"), F.col("operation"), F.col("security_level"), F.col("environment_type"))
+    lib = F.col("library")
+    return {
+        "n_kem_ranking": F.when(flag["kem"], lib),
+        "n_security_vs_speed": F.when(flag["sec"], F.to_json(F.array(lib, "security_level"))),
+        "n_signature_comparison": F.when(flag["sig"], F.to_json(F.array(lib, "operation"))),
+        "n_cloud_latency": F.when(flag["cloud"], lib),
+        "n_local_latency": F.when(flag["local"], lib),
+        "any_series": F.when(flag["series"], F.lit("any")),
+        "any_rsa_kem": F.when(flag["rsa_kem"], F.lit("any")),
+    }
+
+
+def index_latencies(flat: DataFrame) -> LatencyIndex:
+    """Prepare the measurements for :func:`answer_requests`; one index serves any number of calls."""
+    attributes = [c for c in LISTS.values() if c != "_category"] + ["crypto_type", "security_level"]
+    # the hash skips NULLs, so their places are hashed too
+    rows = flat.where(F.col(MS).isNotNull()).withColumn("_cell", F.xxhash64(*attributes, *[F.col(c).isNull() for c in attributes]))
+    cells = rows.select("_cell", *attributes).distinct()
+    cells = cells.withColumns({"_category": normalize_category("crypto_type"), **_panel_groups()}).toPandas().sort_values("_cell", ignore_index=True)
+    latencies = materialize(rows.groupBy("_cell", F.col(MS).alias("_ms")).agg(
+        F.count("*").alias("_n"), F.min("row_order").alias("_row_order")), "latencies")
+    n = -(-latencies.count() // SLICE_LATENCIES)
+    inner = latencies.approxQuantile("_ms", [i / n for i in range(1, n)], 0.25 / n) if n > 1 else []
+    index = LatencyIndex(cells, latencies, latencies, sorted({-math.inf, 0.0, *inner, math.inf}))
+    sums = index.slice_of(latencies, "_ms").groupBy("_slice", "_cell").agg(
+        F.sum("_n").alias("_n"), F.min("_ms").alias("_ms"), F.min_by("_row_order", "_ms").alias("_row_order"))
+    every = flat.sparkSession.range(len(index.cuts)).select(F.col("id").cast("double").alias("_slice")).crossJoin(
+        F.broadcast(sums.select("_cell").distinct()))
+    after = Window.partitionBy("_cell").orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
+    later = every.join(sums, ["_slice", "_cell"], "left").select(
+        "_slice", "_cell", F.sum("_n").over(after).alias("_n"), F.min(F.struct("_ms", "_row_order")).over(after).alias("_first"))
+    index.later = materialize(later.where("_n > 0").select("_slice", "_cell", "_first._ms", "_n", "_first._row_order"),
+                              "later-latencies")
+    return index
+
+
+def _look_up(cells: pd.DataFrame):
+    """A function that looks up range ends among the latencies of their slice, from the highest down.
+
+    On the way it keeps, for each cell, the number of latencies passed and the last of them: the
+    cell's first latency in a range that begins here.
+    """
+    ids, library = cells["_cell"].to_numpy(), cells["library"].to_numpy()
+    having = {name: {v: (cells[c] == v).to_numpy() for v in cells[c].dropna().unique()} for name, c in LISTS.items()}
+    codes = [pd.factorize(cells[c]) for c in COUNTS]
+    # the groups of all panels are numbered in one go; each panel begins with a number for "not shown"
+    begin = np.cumsum([0, *[len(names) + 1 for _, names in codes]])[:-1]
+    groups = np.stack([code + 1 + b for (code, _), b in zip(codes, begin)], axis=1)
+    n_groups = sum(len(names) + 1 for _, names in codes)
+    is_kem = cells["n_kem_ranking"].notna().to_numpy()
+
+    def selected(lists: dict) -> np.ndarray:
+        chosen = np.ones(len(ids), bool)
+        for name, cells_of in having.items():
+            if lists[name]:
+                chosen &= np.any([cells_of[v] for v in lists[name] if v in cells_of] or [np.zeros(len(ids), bool)], axis=0)
+        return np.flatnonzero(chosen)
+
+    def look_up(ends: pa.Table, latencies: pa.Table) -> pa.Table:
+        ms, order = latencies["_ms"].to_numpy(), latencies["_row_order"].to_numpy()
+        by_value = np.lexsort((order, ms))
+        ms, n = ms[by_value], latencies["_n"].to_numpy()[by_value]
+        cell = np.searchsorted(ids, latencies["_cell"].to_numpy()[by_value])
+        lower, at = ends["_lower"].to_numpy(), ends["_at"].to_numpy()
+        start = np.where(lower, np.searchsorted(ms, at, "left"), np.searchsorted(ms, at, "right"))
+        stop = np.searchsorted(ms, ends["hi"].to_numpy(), "right")
+        lists = ends.select(list(LISTS)).to_pylist()
+        passed, first, reached = np.zeros(len(ids), np.int64), np.full(len(ids), len(ms)), len(ms)
+        total, best = np.zeros(len(at), np.int64), [None] * len(at)
+        counts = np.zeros((len(at), len(COUNTS)), np.int64)
+        for i in np.argsort(-start, kind="stable"):
+            if start[i] < reached:
+                down = np.arange(reached - 1, start[i] - 1, -1)
+                np.add.at(passed, cell[down], n[down])
+                first[cell[down]] = down
+                reached = start[i]
+            chosen = selected(lists[i])
+            total[i] = passed[chosen].sum() * (1 if lower[i] else -1)
+            if lower[i]:
+                found = chosen[first[chosen] < stop[i]]
+                shown = np.zeros(n_groups, np.int64)
+                shown[groups[found]] = 1
+                shown[begin] = 0
+                counts[i] = np.add.reduceat(shown, begin)
+                kem = first[found[is_kem[found]]]
+                best[i] = library[cell[kem.min()]] if len(kem) else None
+        return pa.table({**{c: ends[c] for c in REQUEST}, "_total": total, "best_kem": pa.array(best, pa.string()),
+                         **{c: counts[:, k] for k, c in enumerate(COUNTS)}})
+
+    return look_up
+
+
+def answer_requests(index: LatencyIndex, requests: DataFrame) -> DataFrame:
     """Panel visibility, sizes, filtered row count and fastest ML-KEM algorithm per request.
 
-    1. Attribute cells: the distinct filterable attribute combinations of the measurements
-       (bounded by the dimension sizes), each with its latency span, size and fastest row.
-    2. Requests x cells on the categorical conditions and on the cell's span meeting the
-       request's range: a nested-loop join of two small tables (requests, cells), no
-       measurement involved.
-    3. A cell inside the range counts whole and brings its fastest row. Only a cell that
-       a range end cuts needs its in-range count, answered by exact rank lookups among the
-       cell's sorted latencies (:func:`count_before`), so no request is ever joined to
-       measurements.
-    4. The fastest ML-KEM row of a cut cell is the first value at or above ``lo`` (a rank
-       lookup), kept when it is at most ``hi``; the request takes the minimum.
+    Both ends of a request's range go to the slice of latencies that they fall into. The lower end
+    finds the first latency of every selected cell and so the cells with a latency in the range. The
+    range holds as many rows as follow its lower end, less those after its upper end. A slice with
+    many ends is given to several tasks.
     """
-    cell_cols = ["library", "operation", "environment", "environment_type", "processor", "operating_system",
-                 "_cnorm", "security_level"]
-    rows = flat.withColumn("_cnorm", normalize_category("crypto_type")).withColumn("_cell", F.xxhash64(*cell_cols))
-    timed = F.when(F.col(MS).isNotNull(), F.struct(F.col(MS).alias("v"), F.col("row_order").alias("o")))
-    cells = rows.groupBy("_cell", *cell_cols).agg(
-        F.count(MS).alias("_size"), F.min(MS).alias("_min"), F.max(MS).alias("_max"), F.min(timed).alias("_first"))
-    cells = cells.withColumns(_flags(F.col("library"), F.col("operation"), F.col("security_level"),
-                                     F.col("environment_type")))
-    req = normalize_requests(requests)
-    # the cells are broadcast; the requests are spread over the shuffle partitions so
-    # the condition is evaluated in parallel even when the requests arrive as one file
-    spread = req.repartition(int(flat.sparkSession.conf.get("spark.sql.shuffle.partitions")), "request_id")
-    c = broadcast_if_small(cells)
-    cond = (_member("environments", c["environment"]) & _member("libraries", c["library"])
-            & _member("operations", c["operation"]) & _member("environment_types", c["environment_type"])
-            & _member("processors", c["processor"]) & _member("operating_systems", c["operating_system"])
-            & _member("crypto_types", c["_cnorm"]) & (c["_max"] >= F.col("lo")) & (c["_min"] <= F.col("hi")))
-    pairs = spread.select("request_id", "lo", "hi", "environments", "libraries", "operations", "environment_types",
-                          "processors", "operating_systems", "crypto_types").join(c, cond).select(
-        "request_id", "lo", "hi", "_cell", "library", "operation", "security_level", "kem", "sec", "sig", "series",
-        "cloud", "local", "rsa_kem", "_size", "_min", "_max", "_first")
-    pairs = materialize(pairs.withColumns({"_pair": F.monotonically_increasing_id(),
-                                           "_whole": (F.col("_min") >= F.col("lo")) & (F.col("_max") <= F.col("hi"))}),
-                        "request-cells")
-    whole = pairs.where("_whole").select(
-        "request_id", "library", "operation", "security_level", "kem", "sec", "sig", "series", "cloud", "local",
-        "rsa_kem", F.col("_size").alias("_in"), F.when(F.col("kem"), F.col("_first")).alias("_best"))
-    cut = pairs.where(~F.col("_whole"))
-    values = rows.where(F.col(MS).isNotNull()).select("_cell", F.col(MS).alias("_v"), "row_order")
-    pts = cut.select("_cell", F.col("lo").alias("_v"), (F.col("_pair") * 2).alias("_qid"),
-                     F.lit(True).alias("_strict")).unionByName(
-        cut.select("_cell", F.col("hi").alias("_v"), (F.col("_pair") * 2 + 1).alias("_qid"),
-                   F.lit(False).alias("_strict")))
-    q, ranked = count_before(values, pts, ["_cell"], "row_order")
-    lo_q = q.where(F.col("_qid") % 2 == 0).select((F.col("_qid") / 2).cast("bigint").alias("_pair"),
-                                                   F.col("_before").alias("_below_lo"))
-    hi_q = q.where(F.col("_qid") % 2 == 1).select(((F.col("_qid") - 1) / 2).cast("bigint").alias("_pair"),
-                                                   F.col("_before").alias("_upto_hi"))
-    counted = cut.join(lo_q, "_pair").join(hi_q, "_pair").withColumn(
-        "_in", F.greatest(F.col("_upto_hi") - F.col("_below_lo"), F.lit(0)))
-    firsts = (counted.where(F.col("kem") & (F.col("_in") > 0))
-              .select("_pair", "_cell", (F.col("_below_lo") + 1).alias("_rank"))
-              .join(ranked.select("_cell", "_rank", "_v", "row_order"), ["_cell", "_rank"])
-              .select("_pair", F.struct(F.col("_v").alias("v"), F.col("row_order").alias("o")).alias("_best")))
-    cut_rows = counted.join(firsts, "_pair", "left").select(
-        "request_id", "library", "operation", "security_level", "kem", "sec", "sig", "series", "cloud", "local",
-        "rsa_kem", "_in", "_best")
-    per_pair = whole.unionByName(cut_rows).withColumn("n_ms", F.col("_in"))
-    per_req = per_pair.groupBy("request_id").agg(
-        *_panel_counts(per_pair, "_in"),
-        F.min_by("library", F.when(F.col("_in") > 0, F.col("_best"))).alias("best_kem"))
-    base = req.select("request_id", "is_payments", "is_contracts")
-    out = (base.join(per_req, "request_id", "left")
-           .select("request_id", F.explode(_visibility_rows(F.col("is_payments"), F.col("is_contracts"))).alias("_r"),
-                   F.coalesce("n_filtered", F.lit(0)).cast("bigint").alias("n_filtered"),
-                   F.coalesce("best_kem", F.lit("--")).alias("best_kem")))
-    return out.select("request_id", "_r.panel", "_r.visible", "_r.n_rows", "n_filtered", "best_kem")
+    req = normalize_requests(requests).withColumn("_request", F.monotonically_increasing_id())
+    both = F.array(F.struct(F.lit(True).alias("_lower"), F.col("lo").alias("_at")),
+                   F.struct(F.lit(False).alias("_lower"), F.col("hi").alias("_at")))
+    ends = req.select(*REQUEST, *LISTS, "hi", F.explode(both).alias("_end")).select("*", "_end.*").drop("_end")
+    ends = index.slice_of(ends, "_at")
+    parts = F.broadcast(ends.groupBy("_slice").agg(F.ceil(F.count("*") / SLICE_ENDS).alias("_parts")))
+    dealt = ends.join(parts, "_slice").withColumn("_part", F.pmod(F.hash("_request"), "_parts").cast("long")).drop("_parts")
+    latencies = index.slice_of(index.latencies, "_ms").unionByName(index.later).join(parts, "_slice").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))).drop("_parts")
+    found = dealt.groupBy("_slice", "_part").cogroup(latencies.groupBy("_slice", "_part")).applyInArrow(
+        _look_up(index.cells), "_request long, request_id long, is_payments boolean, is_contracts boolean, _total long, "
+        "best_kem string, " + ", ".join(f"{c} long" for c in COUNTS))
+    answers = found.groupBy(*REQUEST).agg(
+        F.greatest(F.sum("_total"), F.lit(0)).alias("n_filtered"), F.coalesce(F.max("best_kem"), F.lit("--")).alias("best_kem"),
+        *[(F.max(c) > 0 if c.startswith("any_") else F.max(c)).alias(c) for c in COUNTS])
+    rows = _visibility_rows(F.col("is_payments"), F.col("is_contracts"))
+    return answers.select("request_id", F.explode(rows).alias("_r"), "n_filtered", "best_kem").select(
+        "request_id", "_r.panel", "_r.visible", "_r.n_rows", "n_filtered", "best_kem")
+
+
+def batch_dashboard_requests(flat: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answer saved requests over the measurements (:func:`answer_requests`)."""
+    return answer_requests(index_latencies(flat), requests)
 
 
 def startup_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
