@@ -237,8 +237,9 @@ def index_latencies(flat: DataFrame) -> LatencyIndex:
     every = flat.sparkSession.range(len(index.cuts)).select(F.col("id").cast("double").alias("_slice")).crossJoin(
         F.broadcast(sums.select("_cell").distinct()))
     after = Window.partitionBy("_cell").orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
+    first = F.when(F.col("_n").isNotNull(), F.struct("_ms", "_row_order"))  # NULL where a slice has none of the cell
     later = every.join(sums, ["_slice", "_cell"], "left").select(
-        "_slice", "_cell", F.sum("_n").over(after).alias("_n"), F.min(F.struct("_ms", "_row_order")).over(after).alias("_first"))
+        "_slice", "_cell", F.sum("_n").over(after).alias("_n"), F.min(first).over(after).alias("_first"))
     index.later = materialize(later.where("_n > 0").select("_slice", "_cell", "_first._ms", "_n", "_first._row_order"),
                               "later-latencies")
     return index
